@@ -18,19 +18,33 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 2_000_000
 
 
+def _as_number(df: DataFrame, col: str) -> F.Column:
+    """An order-preserving double for numeric and time columns (times as epoch microseconds)."""
+    dtype = df.schema[col].dataType.simpleString()
+    if dtype == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
+                                F.col(col)).cast("double")
+    if dtype == "timestamp":
+        return F.unix_micros(F.col(col)).cast("double")
+    if dtype == "date":
+        return F.unix_date(F.col(col)).cast("double")
+    return F.col(col).cast("double")
+
+
 def split_hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``_part``: 0 for ordinary keys, an ordered sub-range index for hot keys.
 
     Sub-ranges cut the key's ``order_col`` span into equal widths, about
     ``hot_rows`` rows each when the values are spread evenly.
     """
-    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
-                                   F.max(order_col).alias("_hi"))
+    position = _as_number(df, order_col)
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
+                                   F.max(position).alias("_hi"))
              .filter(F.col("_n") > hot_rows))
     # At most total_rows / hot_rows keys pass the filter, so the list is small by construction.
     hot = F.broadcast(stats.withColumn("_parts", F.ceil(F.col("_n") / F.lit(hot_rows))))
-    width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0)) / F.col("_parts")
-    part = F.floor((F.col(order_col).cast("double") - F.col("_lo").cast("double")) / width).cast("bigint")
+    width = (F.col("_hi") - F.col("_lo") + F.lit(1.0)) / F.col("_parts")
+    part = F.floor((position - F.col("_lo")) / width).cast("bigint")
     joined = df.join(hot, keys, "left")
     return joined.withColumn("_part", F.coalesce(part, F.lit(0).cast("bigint"))) \
         .drop("_n", "_lo", "_hi", "_parts")
@@ -55,3 +69,25 @@ def lead_by_key(df: DataFrame, keys: list[str], order_cols: list[str], value_col
     joined = with_lead.join(firsts, [*keys, "_part"], "left")
     value = F.when(F.col("_last"), F.col("_next_part_first")).otherwise(F.col("_next"))
     return joined.withColumn(out_col, value).drop("_part", "_next", "_last", "_next_part_first")
+
+
+def carry_forward_by_key(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, out_col: str,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``out_col`` = the last non-null ``value_col`` at or before each row of its key.
+
+    Equivalent to ``last(value_col, ignorenulls) OVER (PARTITION BY keys ORDER BY
+    order_cols ROWS UNBOUNDED PRECEDING)``; rows of a sub-range with no value
+    before them take the last value of the earlier sub-ranges.
+    """
+    parted = split_hot_keys(df, keys, order_cols[0], hot_rows)
+    order = [F.col(c) for c in order_cols]
+    inner = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = parted.withColumn("_carried", F.last(value_col, ignorenulls=True).over(inner))
+    lasts = (parted.filter(F.col(value_col).isNotNull()).groupBy(*keys, "_part")
+             .agg(F.max_by(F.col(value_col), F.struct(*order)).alias("_last"))
+             .withColumn("_before", F.last("_last", ignorenulls=True).over(
+                 Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*keys, "_part", "_before"))
+    joined = within.join(lasts, [*keys, "_part"], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_carried"), F.col("_before"))) \
+        .drop("_part", "_carried", "_before")
