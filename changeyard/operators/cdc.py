@@ -121,6 +121,22 @@ def image_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
                          F.col("timestamp").alias("_ts"), utc_date(F.col("timestamp")).alias("date"))
 
 
+def all_image_rows(decoded: DataFrame, specs: list[TableSpec]) -> DataFrame:
+    """Typed landing rows of several tables in one pass, with ``table_name``.
+
+    Columns are the union of the tables' declared columns (a column a table
+    lacks is NULL), so one projection over the decoded messages serves every
+    table and the change log is parsed once.
+    """
+    columns = {}
+    for spec in specs:
+        columns.update(dict(spec.landing))
+    images = drop_empty_images(decoded).filter(F.col("table_name").isin([s.name for s in specs]))
+    fields = [F.try_variant_get(F.col("after"), f"$.{c}", t).alias(c) for c, t in columns.items()]
+    return images.select("table_name", *fields, log_position(images).alias("_lsn"),
+                         F.col("timestamp").alias("_ts"), utc_date(F.col("timestamp")).alias("date"))
+
+
 def extract_rows(extract: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of a source extract in landing form, ranked before every change (``_lsn`` -1)."""
     cols = []

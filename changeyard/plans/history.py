@@ -221,9 +221,13 @@ REFRESH_STATS = [("customer_history_rows", "bigint"), ("account_history_rows", "
                  ("transaction_fact_mark", "timestamp_ntz")]
 
 
-def refresh_series(spark: SparkSession, base: str) -> DataFrame:
-    """One row per daily run: history sizes, open accounts, fact size and high-water mark."""
-    wh = built_warehouse(spark, base)
+def refresh_series(spark: SparkSession, base: str, fresh: bool = False) -> DataFrame:
+    """One row per daily run: history sizes, open accounts, fact size and high-water mark.
+
+    ``fresh=True`` builds a new warehouse instead of continuing the one kept
+    for these source tables.
+    """
+    wh = built_warehouse(spark, base, fresh=fresh)
     runs = [r for r in wh.store.runs() if FIRST_RUN <= r["as_of"] <= LAST_RUN]
     stats = typed_stats(spark, runs, REFRESH_STATS)
     return stats.select("as_of", F.col("customer_history_rows").alias("customer_versions"),

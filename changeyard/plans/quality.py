@@ -73,6 +73,28 @@ FROM bank_txns t WHERE t.account_id IS NOT NULL
 """
 
 
+CASCADE_DELETE_SQL = """
+WITH gone_customers AS (SELECT DISTINCT id FROM bank_customers WHERE id % 10 = 0),
+     gone_accounts AS (SELECT DISTINCT id FROM bank_accounts WHERE customer_id IN (SELECT id FROM gone_customers))
+SELECT 'customers' AS table_name, id FROM bank_customers WHERE id IN (SELECT id FROM gone_customers)
+UNION ALL
+SELECT 'accounts', id FROM bank_accounts WHERE customer_id IN (SELECT id FROM gone_customers)
+UNION ALL
+SELECT 'transactions', id FROM bank_txns WHERE account_id IN (SELECT id FROM gone_accounts)
+"""
+
+SOURCE_QUALITY_SQL = """
+WITH violations AS (""" + ROW_VIOLATIONS_SQL + """),
+     duplicates AS (""" + DUPLICATE_KEYS_SQL + """),
+     orphans AS (""" + FK_ORPHANS_SQL + """)
+SELECT table_name, rule, count(*) AS breaches FROM violations GROUP BY table_name, rule
+UNION ALL
+SELECT table_name, 'duplicate:' || key_column, sum(occurrences) FROM duplicates GROUP BY table_name, key_column
+UNION ALL
+SELECT child_table, 'orphan:' || fk_column, count(*) FROM orphans GROUP BY child_table, fk_column
+"""
+
+
 def _extracts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: tables.read_table(spark, base, name) for name in EXTRACTS}
 

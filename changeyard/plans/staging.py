@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeyard.functions.time import as_datetime
 from changeyard.operators import facts, staging
 from changeyard.plans.common import DEFAULT_AS_OF, decoded_messages, spec, versions
+from changeyard.session import join, new_workspace
+from changeyard.sources.store import TableStore
 
 
 def staged(spark: SparkSession, base: str, table: str, as_of=DEFAULT_AS_OF, decoded=None) -> DataFrame:
@@ -65,3 +68,26 @@ def transfer_counterparty_orphans(spark: SparkSession, base: str, as_of=DEFAULT_
     unknown = (txns.filter(related.isNotNull()).join(accounts, "related_account_id", "left_anti")
                .select("transaction_id", F.lit("unknown_account").alias("issue")))
     return local.unionByName(unknown)
+
+
+def keyed_upsert(spark: SparkSession, base: str, target_as_of="2025-03-01", delta_as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Upsert later staged transactions into a table of earlier ones by transaction id.
+
+    The target is written first; the delta holds the later rows that are new
+    or whose status changed.  The upsert writes a new version of the target in
+    which delta rows replace their keys and every untouched row is kept.
+    """
+    decoded = decoded_messages(spark, base)
+    store = TableStore(spark, join(new_workspace(spark, "upsert"), "target"))
+    cols = ["transaction_id", "status", "transaction_time", "load_timestamp"]
+    first = store.write("transactions", staged(spark, base, "transactions", target_as_of, decoded).select(*cols), 1)
+    store.log_run(1, as_datetime(target_as_of), {"transactions": first}, {})
+    target = store.current("transactions")
+    later = staged(spark, base, "transactions", delta_as_of, decoded).select(*cols)
+    known = target.select("transaction_id", F.col("status").alias("_old"), F.lit(True).alias("_known"))
+    delta = (later.join(known, "transaction_id", "left")
+             .filter(F.col("_known").isNull() | ~F.col("status").eqNullSafe(F.col("_old")))
+             .select(*cols))
+    path = store.write("transactions", facts.upsert(target, delta, "transaction_id"), 2)
+    store.log_run(2, as_datetime(delta_as_of), {"transactions": path}, {})
+    return store.current("transactions")

@@ -20,13 +20,12 @@ import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.functions.time import as_datetime, daily_runs
-from changeyard.operators import facts, marts, scd2, staging
-from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages, versions
+from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal, parse_iso_utc
+from changeyard.operators import cdc, facts, marts, scd2, staging
+from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
 from changeyard.schemas import ACCOUNT_CHECKS, ACCOUNTS, CUSTOMER_CHECKS, CUSTOMERS, SPECS
 from changeyard.session import checkpoint_root, join, new_workspace
 from changeyard.sources import tables as source_tables
@@ -57,23 +56,50 @@ class Warehouse:
         self.checks = checks or {"customers": list(CUSTOMER_CHECKS), "accounts": list(ACCOUNT_CHECKS)}
 
     def staged(self, name: str, as_of) -> DataFrame:
+        """Full staging of a table as of ``as_of``."""
         return staging.stage(self.inputs[name], SPECS[name], as_of)
 
+    def staged_keys(self, name: str, as_of, keys: DataFrame) -> DataFrame:
+        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``).
+
+        A semi join keeps every version of those ids, so each one's winner is
+        exactly its full-staging row; the per-key ranking then only touches
+        the keys that can matter.
+        """
+        spec = SPECS[name]
+        return staging.stage(self.inputs[name].join(keys, spec.key, "left_semi"), spec, as_of)
+
+    def arrived_keys(self, name: str, since, until) -> DataFrame:
+        """Ids with a version whose message reached the broker in [since, until)."""
+        v = self.inputs[name]
+        window = (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until))
+        return v.filter(window).select(SPECS[name].key).distinct()
+
     def refresh(self, as_of) -> dict:
         """One refresh at ``as_of``, building on the last logged run.
 
-        The customer chain (history, then mart), the account chain and the
-        fact are independent, so they are submitted as concurrent Spark jobs.
+        Only keys whose versions arrived since the previous run can change
+        their staged row, so the history steps stage just those keys (keys
+        left out of a step stay as they are, which is what an unchanged key
+        does).  Only transactions with a version newer than the fact's mark
+        can be taken, so the fact stages just those, and the accounts they
+        reference.  The first run, or a run not after the last one, stages
+        everything.  The customer chain (history, then mart), the account
+        chain and the fact are independent and run as concurrent Spark jobs.
         """
         as_of = as_datetime(as_of)
         prev = self.store.last_run()
         seq = (prev["seq"] + 1) if prev else 1
-        accounts = self.staged("accounts", as_of).persist(StorageLevel.MEMORY_AND_DISK)
-        staged = {"customers": self.staged("customers", as_of), "accounts": accounts}
+        incremental = prev is not None and as_of > prev["as_of"]
+
+        def staged_for_history(name: str) -> DataFrame:
+            if not incremental:
+                return self.staged(name, as_of)
+            return self.staged_keys(name, as_of, self.arrived_keys(name, prev["as_of"], as_of))
 
         def history_chain(name: str, mart_name: str, build_mart) -> tuple[dict, dict]:
             spec, key = HISTORIES[name]
-            history = scd2.scd2_step(self.store.current(name, prev), staged[spec.name], key,
+            history = scd2.scd2_step(self.store.current(name, prev), staged_for_history(spec.name), key,
                                      self.checks[spec.name], as_of)
             path, m = write_observed(self.store, name, history, seq, [
                 F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid_to").isNull()).alias("open")])
@@ -87,8 +113,18 @@ class Warehouse:
             first_run = prev is None or not prev["stats"].get("transaction_fact_rows")
             mark = None if prev is None else prev["stats"].get("transaction_fact_mark")
             mark = as_datetime(mark) if isinstance(mark, str) else mark
-            delta = facts.enrich_transactions(
-                facts.newer_than(self.staged("transactions", as_of), mark, first_run), accounts, as_of)
+            if first_run:
+                txns = self.staged("transactions", as_of)
+            elif mark is None:
+                txns = self.staged("transactions", as_of).limit(0)
+            else:
+                versions = staging.visible_versions(self.inputs["transactions"], as_of)
+                newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
+                txns = self.staged_keys("transactions", as_of, newer)
+            taken = facts.newer_than(txns, mark, first_run)
+            owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
+            accounts = self.staged_keys("accounts", as_of, owners)
+            delta = facts.enrich_transactions(taken, accounts, as_of)
             fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
             path, m = write_observed(self.store, "transaction_fact", fact.select(*facts.FACT_COLUMNS), seq, [
                 F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark")])
@@ -97,17 +133,14 @@ class Warehouse:
                      "transaction_fact_mark_before": mark})
 
         tables, stats = {}, {}
-        try:
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                futures = [pool.submit(history_chain, "customer_history", "customer_mart", marts.customer_mart),
-                           pool.submit(history_chain, "account_history", "account_mart", marts.account_mart),
-                           pool.submit(fact_chain)]
-                for f in futures:
-                    t, s = f.result()
-                    tables.update(t)
-                    stats.update(s)
-        finally:
-            accounts.unpersist()
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [pool.submit(history_chain, "customer_history", "customer_mart", marts.customer_mart),
+                       pool.submit(history_chain, "account_history", "account_mart", marts.account_mart),
+                       pool.submit(fact_chain)]
+            for f in futures:
+                t, s = f.result()
+                tables.update(t)
+                stats.update(s)
         self.store.log_run(seq, as_of, tables, stats)
         return {"seq": seq, "as_of": as_of, "tables": tables, "stats": stats}
 
@@ -140,19 +173,15 @@ def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataF
     """
     path = join(root, "versions")
     if not RunLog(spark, join(root, "_inputs")).entries():
-        decoded = decoded_messages(spark, base)
-        columns = {}
-        for s in SPECS.values():
-            columns.update(dict(s.landing))
-        parts = []
-        for name, s in SPECS.items():
-            v = versions(spark, base, s, decoded)
-            parts.append(v.select(F.lit(name).alias("table_name"),
-                                  *[(F.col(c) if c in v.columns else F.lit(None).cast(t)).alias(c)
-                                    for c, t in columns.items()], "_lsn", "_ts", "date"))
+        specs = list(SPECS.values())
+        images = cdc.all_image_rows(decoded_messages(spark, base), specs)
+        parts = [images]
+        for s in specs:
+            rows = cdc.extract_rows(source_tables.extract(spark, base, s), s)
+            parts.append(rows.withColumn("table_name", F.lit(s.name)))
         union = parts[0]
         for p in parts[1:]:
-            union = union.unionByName(p)
+            union = union.unionByName(p, allowMissingColumns=True)
         union.write.mode("overwrite").partitionBy("table_name").parquet(path)
         RunLog(spark, join(root, "_inputs")).append("versions", {"path": path})
     stored = spark.read.parquet(path)

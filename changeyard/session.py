@@ -20,7 +20,7 @@ LOCAL_CONF = {
 
 
 def local_session(app: str = "changeyard", cores: int | str = "*", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A local session for tests and benchmarks.
 
     ``checkpoint_dir`` is only applied when the session does not already name
@@ -30,6 +30,7 @@ def local_session(app: str = "changeyard", cores: int | str = "*", shuffle_parti
     for key, value in LOCAL_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not checkpoint_root(spark, required=False):

@@ -117,3 +117,30 @@ def test_gen_iteration_has_no_breaches(spark, small):
     from changeyard.plans.generator import gen_iteration
     got = {r["table_name"]: (r["rows"], r["breaches"]) for r in gen_iteration(spark, small, iterations=20).collect()}
     assert got == {"customers": (200, 0), "accounts": (400, 0), "transactions": (1000, 0)}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_cascade_and_report_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    con = duck(base)
+    expected = collections.Counter(tuple(r) for r in con.execute(quality.CASCADE_DELETE_SQL).fetchall())
+    assert collections.Counter(tuple(r) for r in quality.cascade_delete(spark, base).collect()) == expected
+    expected = {(r[0], r[1]): int(r[2]) for r in con.execute(quality.SOURCE_QUALITY_SQL).fetchall()}
+    got = {(r["table_name"], r["rule"]): r["breaches"] for r in quality.source_quality_report(spark, base).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_route_and_dedup_match_sql(spark, request, folder):
+    from changeyard.plans import capture
+    base = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    for t in ("change_log", "capture_tables"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    expected = collections.Counter(tuple(r) for r in con.execute(capture.CDC_ROUTE_SQL).fetchall())
+    got = collections.Counter((r[0], r[1], r[2], r[3], None if r[4] is None else bytes(r[4]))
+                              for r in capture.cdc_route(spark, base).collect())
+    assert got == expected
+    expected = {(r[0], r[1], r[2]) for r in con.execute(capture.REDELIVERY_DEDUP_SQL).fetchall()}
+    got = [(r[0], r[1], r[2]) for r in capture.redelivery_dedup(spark, base).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
