@@ -31,6 +31,10 @@ from changeyard.session import checkpoint_root, join, new_workspace
 from changeyard.sources import tables as source_tables
 from changeyard.sources.store import RunLog, TableStore
 
+# Layout version of the warehouse folders; part of the shared folder name so a
+# library change in table layout never reuses tables written by another layout.
+LAYOUT = "v3"
+
 HISTORIES = {
     "customer_history": (CUSTOMERS, "customer_id"),
     "account_history": (ACCOUNTS, "account_id"),
@@ -198,7 +202,7 @@ def warehouse_root(spark: SparkSession, base: str, fresh: bool = False) -> str:
     if fresh:
         return new_workspace(spark, "warehouse")
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return join(checkpoint_root(spark), "changeyard", f"warehouse-{digest}")
+    return join(checkpoint_root(spark), "changeyard", f"warehouse-{LAYOUT}-{digest}")
 
 
 def open_warehouse(spark: SparkSession, base: str, fresh: bool = False, root: str | None = None) -> Warehouse:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeyard.session import join
 
@@ -53,5 +52,12 @@ def extract(spark: SparkSession, base: str, spec) -> DataFrame:
     return read_table(spark, base, spec.extract)
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])
+def read_jdbc(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+              partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a source table over JDBC in ``partitions`` parallel key ranges.
+
+    Each task reads one range of ``key`` between ``lower`` and ``upper``, so
+    the initial extract is spread over the cluster instead of one connection.
+    """
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
