@@ -40,3 +40,21 @@ def next_event_validity(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> Data
     """Each image valid from its commit time until the next event (image or delete) of its key."""
     with_next = lead_by_key(events, ["table_name", "id"], ["_lsn"], "valid_from", "valid_to", hot_rows)
     return with_next.filter(F.col("has_image")).select("table_name", "id", "_lsn", "op", "valid_from", "valid_to")
+
+
+def arrival_lag(keyed: DataFrame) -> DataFrame:
+    """Per table and UTC commit day: how long after the commit messages reached the broker.
+
+    Lag is broker time minus source commit time, in seconds; percentiles are
+    approximate (mergeable sketches), so a hot day stays one row per task
+    before the shuffle.
+    """
+    lag = (F.unix_micros(F.col("timestamp")) - F.col("ts_ms") * F.lit(1000)) / F.lit(1e6)
+    day = millis_to_utc(F.col("ts_ms")).cast("date")
+    return (keyed.filter(F.col("ts_ms").isNotNull()).select("table_name", day.alias("day"), lag.alias("lag"))
+            .groupBy("table_name", "day")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.percentile_approx("lag", 0.5, 10000).alias("p50_sec"),
+                 F.percentile_approx("lag", 0.95, 10000).alias("p95_sec"),
+                 F.max("lag").alias("max_sec"),
+                 F.count_if(F.col("lag") > 3600).alias("over_1h")))

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeyard.functions.time import ntz_literal
+from changeyard.functions.time import ntz_literal, parse_iso_utc, utc_wall_time
+from changeyard.operators.staging import typed
 
 SCD_COLUMNS = ["valid_from", "valid_to", "scd_id", "updated_at"]
 
@@ -78,3 +79,43 @@ def history_as_of(history: DataFrame, instant, columns: list[str]) -> DataFrame:
     t = ntz_literal(instant)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))) \
         .select(*columns, "valid_from")
+
+
+def backfill(versions: DataFrame, spec, check_cols: list[str], run_times: list) -> DataFrame:
+    """The history a run-by-run series at ``run_times`` would build, computed in one pass.
+
+    ``versions`` are a table's versions in landing form with ``_ts`` (NULL
+    for extract rows).  Each version becomes visible at the first run after
+    its arrival; per key and run the best arriving version is kept by a
+    map-side combined aggregation (a hot key shrinks to one row per run),
+    the best so far is carried across runs, and a version opens wherever the
+    check columns of consecutive staged rows differ.  Equivalent to applying
+    ``scd2_step`` at every run, so long backfills need one job instead of
+    one job chain per run.
+    """
+    runs = sorted(run_times)
+    run_array = F.array(*[ntz_literal(r) for r in runs])
+    arrived = utc_wall_time(F.col("_ts"))
+    first_visible = F.when(F.col("_ts").isNull(), ntz_literal(runs[0])).otherwise(
+        F.array_min(F.filter(run_array, lambda r: r > arrived)))
+    v = versions.withColumn("_created", parse_iso_utc(F.col("created_at"))).withColumn("_run", first_visible) \
+        .filter(F.col("_run").isNotNull())
+    rank = F.struct(F.col("_created").isNull().alias("_n"), F.col("_created").alias("_c"),
+                    F.col("_lsn").alias("_l"), *[F.col(c).alias(f"_t_{c}") for c in spec.tie_breaks])
+    payload = [c for c in v.columns if c not in ("_run",)]
+    best = v.groupBy(spec.key, "_run").agg(F.max(F.struct(rank.alias("_rank"), F.struct(*payload).alias("_row")))
+                                           .alias("_best"))
+    so_far = Window.partitionBy(spec.key).orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
+    staged_rows = best.withColumn("_best", F.max("_best").over(so_far)).select("_run", "_best._row.*")
+    staged = typed(staged_rows, spec, runs[0]).withColumn("load_timestamp", F.col("_run")).drop("_run")
+    key = spec.staged_key
+    by_run = Window.partitionBy(key).orderBy("load_timestamp")
+    changed = reduce(lambda a, b: a | b,
+                     [~F.col(c).eqNullSafe(F.lag(c).over(by_run)) for c in check_cols], F.lit(False))
+    opened = (staged.withColumn("_open", F.lag(F.lit(1)).over(by_run).isNull() | changed)
+              .filter(F.col("_open")).drop("_open"))
+    history = (opened.withColumn("valid_from", F.col("load_timestamp"))
+               .withColumn("valid_to", F.lead("load_timestamp").over(by_run))
+               .withColumn("scd_id", version_id(key))
+               .withColumn("updated_at", F.col("valid_from")))
+    return history

@@ -49,7 +49,10 @@ def latest_versions(versions: DataFrame, spec: TableSpec, as_of=None) -> DataFra
 
 
 def typed(latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
-    """Rename and type the winning versions into the staged columns."""
+    """Rename and type the winning versions into the staged columns.
+
+    Columns of ``latest`` starting with ``_run`` are carried along.
+    """
     cols = []
     for staged, source, t in spec.staged:
         if source == "created_at":
@@ -58,7 +61,8 @@ def typed(latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
             cols.append(F.col(source).cast("string").alias(staged))
         else:
             cols.append(F.col(source).cast(t).alias(staged))
-    return latest.select(*cols, ntz_literal(as_of).alias("load_timestamp"))
+    carried = [c for c in latest.columns if c.startswith("_run")]
+    return latest.select(*cols, ntz_literal(as_of).alias("load_timestamp"), *carried)
 
 
 def stage(versions: DataFrame, spec: TableSpec, as_of) -> DataFrame:

@@ -259,4 +259,25 @@ def publish_account_mart(spark: SparkSession, base: str) -> DataFrame:
     return publish_table(wh.table("account_mart"), target)
 
 
-__all__ = ["DEFAULT_AS_OF"]
+
+
+
+def history_backfill(spark: SparkSession, base: str, table: str, first_run=FIRST_RUN, last_run=LAST_RUN) -> DataFrame:
+    """A table's SCD2 history for every daily run, computed in one pass instead of run by run."""
+    from changeyard.functions.time import daily_runs
+    wh = open_warehouse(spark, base)
+    return scd2.backfill(wh.inputs[table], SPECS[table], wh.checks[table], daily_runs(first_run, last_run))
+
+
+def account_history_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The account history of the daily series, rebuilt in one pass (for backfills and audits)."""
+    cols = ["account_id", "customer_id", "account_type", "balance", "currency", "created_at", "load_timestamp",
+            "valid_from", "valid_to", "scd_id", "updated_at"]
+    return history_backfill(spark, base, "accounts").select(*cols)
+
+
+def customer_history_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The customer history of the daily series, rebuilt in one pass (for backfills and audits)."""
+    cols = ["customer_id", "first_name", "last_name", "email", "created_at", "load_timestamp",
+            "valid_from", "valid_to", "scd_id", "updated_at"]
+    return history_backfill(spark, base, "customers").select(*cols)

@@ -77,3 +77,12 @@ def test_marts_follow_histories(built):
     history = built.table("account_history")
     assert mart.count() == history.count()
     assert mart.filter("is_current").count() == history.filter("valid_to IS NULL").count()
+
+
+def test_backfill_equals_run_by_run(built):
+    from changeyard.operators.scd2 import backfill
+    from changeyard.schemas import ACCOUNTS, CUSTOMERS
+    for spec, name in ((ACCOUNTS, "account_history"), (CUSTOMERS, "customer_history")):
+        expected = built.table(name)
+        got = backfill(built.inputs[spec.name], spec, built.checks[spec.name], RUNS).select(*expected.columns)
+        assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, expected.collect()))
