@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,68 +80,88 @@ class Warehouse:
         window = (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until))
         return v.filter(window).select(SPECS[name].key).distinct()
 
+    # -- the three independent chains of a refresh ------------------------
+    # Each takes the state its previous run left (table folders, statistics
+    # and run time, or None before the first run) and returns the tables and
+    # statistics of this run.
+
+    def history_chain(self, name: str, mart_name: str, build_mart, state: dict | None, as_of: dt.datetime,
+                      seq: int) -> tuple[dict, dict]:
+        """One SCD2 step of a history, then its mart.
+
+        Only keys whose versions arrived since the previous run can change
+        their staged row, so an incremental run stages just those keys; keys
+        left out of the step stay as they are, which is what an unchanged key
+        does.  The first run, or a run not after the previous one, stages
+        everything.
+        """
+        spec, key = HISTORIES[name]
+        prev_path = state["tables"].get(name) if state else None
+        if prev_path is not None and as_of > state["as_of"]:
+            staged = self.staged_keys(spec.name, as_of, self.arrived_keys(spec.name, state["as_of"], as_of))
+        else:
+            staged = self.staged(spec.name, as_of)
+        history = scd2.scd2_step(self.store.read_path(prev_path), staged, key, self.checks[spec.name], as_of)
+        path, m = write_observed(self.store, name, history, seq, [
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid_to").isNull()).alias("open")])
+        mart_path, mm = write_observed(self.store, mart_name, build_mart(self.store.read_path(path)), seq,
+                                       [F.count(F.lit(1)).alias("rows")])
+        return ({name: path, mart_name: mart_path},
+                {f"{name}_rows": m["rows"], f"{name}_open": m["open"], f"{mart_name}_rows": mm["rows"]})
+
+    def fact_chain(self, state: dict | None, as_of: dt.datetime, seq: int) -> tuple[dict, dict]:
+        """One incremental load of the transaction fact.
+
+        Only transactions with a version newer than the mark can be taken, so
+        just those are staged, and just the accounts they reference.  An
+        absent or empty fact is a first run and takes everything.
+        """
+        stats = state["stats"] if state else {}
+        fact_prev = self.store.read_path(state["tables"].get("transaction_fact")) if state else None
+        first_run = not stats.get("transaction_fact_rows")
+        mark = stats.get("transaction_fact_mark")
+        mark = as_datetime(mark) if isinstance(mark, str) else mark
+        if first_run:
+            txns = self.staged("transactions", as_of)
+        elif mark is None:
+            txns = self.staged("transactions", as_of).limit(0)
+        else:
+            versions = staging.visible_versions(self.inputs["transactions"], as_of)
+            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
+            txns = self.staged_keys("transactions", as_of, newer)
+        taken = facts.newer_than(txns, mark, first_run)
+        owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
+        accounts = self.staged_keys("accounts", as_of, owners)
+        delta = facts.enrich_transactions(taken, accounts, as_of)
+        fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
+        path, m = write_observed(self.store, "transaction_fact", fact.select(*facts.FACT_COLUMNS), seq, [
+            F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark")])
+        return ({"transaction_fact": path},
+                {"transaction_fact_rows": m["rows"], "transaction_fact_mark": m["mark"],
+                 "transaction_fact_mark_before": mark})
+
+    def chains(self) -> dict:
+        return {
+            "customers": lambda st, t, seq: self.history_chain("customer_history", "customer_mart",
+                                                                marts.customer_mart, st, t, seq),
+            "accounts": lambda st, t, seq: self.history_chain("account_history", "account_mart",
+                                                               marts.account_mart, st, t, seq),
+            "fact": lambda st, t, seq: self.fact_chain(st, t, seq),
+        }
+
     def refresh(self, as_of) -> dict:
         """One refresh at ``as_of``, building on the last logged run.
 
-        Only keys whose versions arrived since the previous run can change
-        their staged row, so the history steps stage just those keys (keys
-        left out of a step stay as they are, which is what an unchanged key
-        does).  Only transactions with a version newer than the fact's mark
-        can be taken, so the fact stages just those, and the accounts they
-        reference.  The first run, or a run not after the last one, stages
-        everything.  The customer chain (history, then mart), the account
-        chain and the fact are independent and run as concurrent Spark jobs.
+        The customer chain (history, then mart), the account chain and the
+        fact are independent and run as concurrent Spark jobs; the run is
+        logged when all three are written.
         """
         as_of = as_datetime(as_of)
         prev = self.store.last_run()
         seq = (prev["seq"] + 1) if prev else 1
-        incremental = prev is not None and as_of > prev["as_of"]
-
-        def staged_for_history(name: str) -> DataFrame:
-            if not incremental:
-                return self.staged(name, as_of)
-            return self.staged_keys(name, as_of, self.arrived_keys(name, prev["as_of"], as_of))
-
-        def history_chain(name: str, mart_name: str, build_mart) -> tuple[dict, dict]:
-            spec, key = HISTORIES[name]
-            history = scd2.scd2_step(self.store.current(name, prev), staged_for_history(spec.name), key,
-                                     self.checks[spec.name], as_of)
-            path, m = write_observed(self.store, name, history, seq, [
-                F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid_to").isNull()).alias("open")])
-            mart_path, mm = write_observed(self.store, mart_name, build_mart(self.store.read_path(path)), seq,
-                                           [F.count(F.lit(1)).alias("rows")])
-            return ({name: path, mart_name: mart_path},
-                    {f"{name}_rows": m["rows"], f"{name}_open": m["open"], f"{mart_name}_rows": mm["rows"]})
-
-        def fact_chain() -> tuple[dict, dict]:
-            fact_prev = self.store.current("transaction_fact", prev)
-            first_run = prev is None or not prev["stats"].get("transaction_fact_rows")
-            mark = None if prev is None else prev["stats"].get("transaction_fact_mark")
-            mark = as_datetime(mark) if isinstance(mark, str) else mark
-            if first_run:
-                txns = self.staged("transactions", as_of)
-            elif mark is None:
-                txns = self.staged("transactions", as_of).limit(0)
-            else:
-                versions = staging.visible_versions(self.inputs["transactions"], as_of)
-                newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
-                txns = self.staged_keys("transactions", as_of, newer)
-            taken = facts.newer_than(txns, mark, first_run)
-            owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
-            accounts = self.staged_keys("accounts", as_of, owners)
-            delta = facts.enrich_transactions(taken, accounts, as_of)
-            fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
-            path, m = write_observed(self.store, "transaction_fact", fact.select(*facts.FACT_COLUMNS), seq, [
-                F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark")])
-            return ({"transaction_fact": path},
-                    {"transaction_fact_rows": m["rows"], "transaction_fact_mark": m["mark"],
-                     "transaction_fact_mark_before": mark})
-
         tables, stats = {}, {}
         with ThreadPoolExecutor(max_workers=3) as pool:
-            futures = [pool.submit(history_chain, "customer_history", "customer_mart", marts.customer_mart),
-                       pool.submit(history_chain, "account_history", "account_mart", marts.account_mart),
-                       pool.submit(fact_chain)]
+            futures = [pool.submit(fn, prev, as_of, seq) for fn in self.chains().values()]
             for f in futures:
                 t, s = f.result()
                 tables.update(t)
@@ -149,14 +170,61 @@ class Warehouse:
         return {"seq": seq, "as_of": as_of, "tables": tables, "stats": stats}
 
     def run_series(self, run_times: list[dt.datetime]) -> list[dict]:
-        """Refresh at each time in order, skipping runs already logged (resume after a stop)."""
+        """Refresh at each time in order, skipping runs already logged (resume after a stop).
+
+        The three chains are pipelined: each moves on to the next run as soon
+        as its own previous run is written, and run k is logged once all three
+        have written it.  Readers therefore only ever see complete runs, and a
+        stop loses at most the runs not yet logged.
+        """
+        prev = self.store.last_run()
         done = {r["as_of"] for r in self.store.runs()}
         last = max(done) if done else None
-        for t in run_times:
-            t = as_datetime(t)
-            if t in done or (last is not None and t < last):
-                continue
-            self.refresh(t)
+        pending = [t for t in map(as_datetime, run_times) if t not in done and (last is None or t > last)]
+        if len(pending) <= 1:
+            for t in pending:
+                self.refresh(t)
+            return self.store.runs()
+        first_seq = (prev["seq"] + 1) if prev else 1
+        plan = [(first_seq + i, t) for i, t in enumerate(pending)]
+        results = {name: {} for name in self.chains()}
+        errors = []
+        cond = threading.Condition()
+
+        def worker(name, fn):
+            state = prev
+            for seq, t in plan:
+                if errors:
+                    return
+                try:
+                    tables, stats = fn(state, t, seq)
+                except Exception as exc:
+                    with cond:
+                        errors.append(exc)
+                        cond.notify_all()
+                    return
+                state = {"tables": tables, "stats": stats, "as_of": t}
+                with cond:
+                    results[name][seq] = (tables, stats)
+                    cond.notify_all()
+
+        threads = [threading.Thread(target=worker, args=(n, fn), daemon=True) for n, fn in self.chains().items()]
+        for th in threads:
+            th.start()
+        try:
+            for seq, t in plan:
+                with cond:
+                    cond.wait_for(lambda: errors or all(seq in r for r in results.values()))
+                    if errors:
+                        raise errors[0]
+                    tables, stats = {}, {}
+                    for r in results.values():
+                        tables.update(r[seq][0])
+                        stats.update(r[seq][1])
+                self.store.log_run(seq, t, tables, stats)
+        finally:
+            for th in threads:
+                th.join()
         return self.store.runs()
 
     def table(self, name: str, as_of=None) -> DataFrame:
