@@ -21,8 +21,8 @@ def account_mart(history: DataFrame) -> DataFrame:
 def customer_mart(history: DataFrame, invert_current: bool = False) -> DataFrame:
     """All customer versions; ``is_current`` marks the open one.
 
-    ``invert_current=True`` flags closed versions instead, reproducing the
-    original models' output for side-by-side comparison.
+    ``invert_current=True`` flags closed versions instead, for side-by-side
+    comparison with customer marts that use that convention.
     """
     return history.select("customer_id", "first_name", "last_name", "email", "created_at", "load_timestamp",
                           F.col("valid_from").alias("effective_from"), F.col("valid_to").alias("effective_to"),

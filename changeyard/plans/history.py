@@ -63,7 +63,7 @@ def customer_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_mart_inverted(spark: SparkSession, base: str) -> DataFrame:
-    """The customer mart with the current flag inverted, as the original models produced it."""
+    """The customer mart with the inverted current flag (closed versions flagged), for comparing with marts built that way."""
     return marts.customer_mart(built_warehouse(spark, base).table("customer_history"), invert_current=True)
 
 

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the warehouse rules, used as brute-force references in tests.
+"""Plain-Python versions of the warehouse rules, used as brute-force models in tests.
 
 They read Parquet with pyarrow and apply the rules row by row, so they are
 only suitable for the small test tables.

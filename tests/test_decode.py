@@ -85,9 +85,9 @@ def test_route_keeps_copies_and_bad_values(spark):
     assert {r["table_name"] for r in routed.collect()} == {"transactions"}
 
 
-def test_decode_matches_reference_on_odd_rows(spark, odd):
+def test_decode_matches_rowwise_model_on_odd_rows(spark, odd):
     from changeyard.plans.common import decoded_messages
-    from tests.reference import decode
+    from tests.rowwise import decode
 
     expected = {(m["topic"], m["partition"], m["offset"]): m["reason"] for m in decode(odd)}
     got = {(r["topic"], r["partition"], r["offset"]): r["reason"]

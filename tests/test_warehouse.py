@@ -1,4 +1,4 @@
-"""A short daily refresh series against a row-by-row reference of the same rules."""
+"""A short daily refresh series against a row-by-row model of the same rules."""
 
 import collections
 import datetime as dt
@@ -8,7 +8,7 @@ import pytest
 from changeyard.functions.time import daily_runs
 from changeyard.plans.warehouse import open_warehouse
 from changeyard.session import join, new_workspace
-from tests.reference import decode, latest, versions
+from tests.rowwise import decode, latest, versions
 
 RUNS = daily_runs(dt.datetime(2025, 2, 2), dt.datetime(2025, 2, 6)) + [dt.datetime(2025, 3, 15),
                                                                         dt.datetime(2025, 4, 2)]
@@ -51,7 +51,7 @@ def simulate(base):
     return hist, fact
 
 
-def test_series_matches_reference(built, odd):
+def test_series_matches_rowwise_model(built, odd):
     hist, fact = simulate(odd)
     for table, key, name in (("customers", "customer_id", "customer_history"),
                              ("accounts", "account_id", "account_history")):
