@@ -40,10 +40,12 @@ def local_session(app: str = "changeyard", cores: int | str = "*", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs write their tables, checkpoints and stream state to.
 
-    Jobs write their tables, checkpoints and streaming state below it, so the
-    folder must be visible to every executor (HDFS, S3, a shared mount).
+    It is ``spark.checkpoint.dir``, which must be visible to every executor
+    (HDFS, an object store, a shared mount).  When a session names none and a
+    folder is required, the session's SQL warehouse directory is used, since
+    it is shared storage wherever tables are kept.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -52,7 +54,7 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
         except Exception:
             root = None
     if not root and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        root = join(spark.conf.get("spark.sql.warehouse.dir"), "_changeyard_work")
     return root
 
 
