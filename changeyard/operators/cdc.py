@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.functions.json import decode_body
-from changeyard.functions.time import iso_utc_text, parse_iso_utc, utc_date, utc_wall_time
+from changeyard.functions.time import iso_utc_text, parse_iso_utc, utc_date
 from changeyard.schemas import TOPIC_PREFIX, TableSpec
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -208,5 +208,5 @@ def event_time(ts_ms: Column) -> Column:
 __all__ = [
     "route", "dedup_messages", "decode", "captured_messages", "split_malformed", "rejects",
     "reject_counts", "after_images", "drop_empty_images", "image_rows", "extract_rows",
-    "source_snapshot", "encode_events", "event_keys", "event_time", "utc_wall_time",
+    "source_snapshot", "encode_events", "event_keys", "event_time",
 ]

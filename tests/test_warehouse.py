@@ -86,3 +86,14 @@ def test_backfill_equals_run_by_run(built):
         expected = built.table(name)
         got = backfill(built.inputs[spec.name], spec, built.checks[spec.name], RUNS).select(*expected.columns)
         assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
+def test_stopped_series_resumes_to_the_same_tables(spark, odd, built):
+    wh = open_warehouse(spark, odd, root=join(new_workspace(spark, "t-resume"), "wh"))
+    wh.run_series(RUNS[:3])
+    assert [r["as_of"] for r in wh.store.runs()] == RUNS[:3]
+    wh.run_series(RUNS)
+    for name in ("customer_history", "account_history", "transaction_fact", "account_mart"):
+        a = collections.Counter(map(tuple, wh.table(name).collect()))
+        b = collections.Counter(map(tuple, built.table(name).collect()))
+        assert a == b, name
