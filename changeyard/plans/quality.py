@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeyard.operators import cdc, constraints
 from changeyard.plans.common import decoded_messages
-from changeyard.schemas import BY_EXTRACT, CUSTOMERS, FOREIGN_KEYS, UNIQUE_COLUMNS
+from changeyard.schemas import BY_EXTRACT, CUSTOMERS, FOREIGN_KEYS, TOPIC_PREFIX, UNIQUE_COLUMNS
 from changeyard.session import join, new_workspace
 from changeyard.sources import tables
 
@@ -169,7 +169,7 @@ def assign_customer_ids(spark: SparkSession, base: str) -> DataFrame:
     """Ids after the current maximum for customers inserted through the change log, in commit order."""
     decoded = decoded_messages(spark, base)
     inserts = (cdc.drop_empty_images(decoded)
-               .filter((F.col("topic") == F.lit("corebank.public." + CUSTOMERS.name)) & (F.col("op") == "c"))
+               .filter((F.col("topic") == F.lit(TOPIC_PREFIX + CUSTOMERS.name)) & (F.col("op") == "c"))
                .select(F.col("after_id").alias("source_id"), cdc.log_position(decoded).alias("_lsn"), "offset"))
     start = tables.read_table(spark, base, "bank_customers").agg(F.max("id")).first()[0] or 0
     return constraints.assign_ids(inserts, ["_lsn", "offset"], int(start)).select("source_id", "_lsn", "new_id")
