@@ -65,7 +65,7 @@ class Warehouse:
         return staging.stage(self.inputs[name], SPECS[name], as_of)
 
     def staged_keys(self, name: str, as_of, keys: DataFrame) -> DataFrame:
-        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``).
+        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``, repeats allowed).
 
         A semi join keeps every version of those ids, so each one's winner is
         exactly its full-staging row; the per-key ranking then only touches
@@ -75,10 +75,13 @@ class Warehouse:
         return staging.stage(self.inputs[name].join(keys, spec.key, "left_semi"), spec, as_of)
 
     def arrived_keys(self, name: str, since, until) -> DataFrame:
-        """Ids with a version whose message reached the broker in [since, until)."""
+        """Ids with a version whose message reached the broker in [since, until).
+
+        Ids may repeat: they only feed semi joins, which need no distinct keys.
+        """
         v = self.inputs[name]
         window = (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until))
-        return v.filter(window).select(SPECS[name].key).distinct()
+        return v.filter(window).select(SPECS[name].key)
 
     # -- the three independent chains of a refresh ------------------------
     # Each takes the state its previous run left (table folders, statistics
@@ -127,10 +130,10 @@ class Warehouse:
             txns = self.staged("transactions", as_of).limit(0)
         else:
             versions = staging.visible_versions(self.inputs["transactions"], as_of)
-            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
+            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id")
             txns = self.staged_keys("transactions", as_of, newer)
         taken = facts.newer_than(txns, mark, first_run)
-        owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
+        owners = taken.select(F.col("account_id").cast("bigint").alias("id"))
         accounts = self.staged_keys("accounts", as_of, owners)
         delta = facts.enrich_transactions(taken, accounts, as_of)
         fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
