@@ -20,15 +20,17 @@ REJECT_REASONS = ("null_value", "bad_utf8", "bad_json", "not_object")
 JSON_WS = " \t\r\n"
 
 
-def is_object(v: Column) -> Column:
-    """True when a variant holds a JSON object (NULL for SQL NULL)."""
-    return F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
+def as_object(v: Column) -> Column:
+    """The top-level fields of a variant as ``map<string, variant>``; NULL unless it holds a JSON object.
 
+    Cheaper than ``schema_of_variant``, which walks every nested value.
+    """
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
-def is_nonempty_object(v: Column) -> Column:
-    """True when a variant holds a JSON object with at least one field."""
-    schema = F.schema_of_variant(v)
-    return F.startswith(schema, F.lit("OBJECT<")) & (schema != F.lit("OBJECT<>"))
+
+def is_object(v: Column) -> Column:
+    """True when a variant holds a JSON object (False for other values, NULL for SQL NULL)."""
+    return F.when(v.isNotNull(), as_object(v).isNotNull())
 
 
 def json_type(v: Column) -> Column:
@@ -67,7 +69,7 @@ def decode_stages(value: Column) -> list[dict[str, Column]]:
     wrapped = F.col("wrapped")
     event = F.col("event")
     after = F.col("after")
-    after_schema = F.col("_after_schema")
+    after_fields = F.col("_after_fields")
     return [
         {"_text": text},
         {"_doc": F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(",0]")))},
@@ -86,12 +88,11 @@ def decode_stages(value: Column) -> list[dict[str, Column]]:
                     .when(~F.is_valid_utf8(F.col("_text")), F.lit("bad_utf8"))
                     .when(root.isNull(), F.lit("bad_json"))
                     .when(~F.col("_event_is_object"), F.lit("not_object")),
-         "_after_schema": F.schema_of_variant(after),
+         "_after_fields": as_object(after),
          "after_id": F.try_variant_get(after, "$.id", "bigint")},
-        {"has_image": F.coalesce(F.startswith(after_schema, F.lit("OBJECT<")) & (after_schema != F.lit("OBJECT<>")),
-                                 F.lit(False)),
+        {"has_image": F.coalesce(F.size(after_fields) > 0, F.lit(False)),
          "empty_after": after.isNull() | F.coalesce(F.is_variant_null(after), F.lit(False)) |
-         F.coalesce(after_schema == F.lit("OBJECT<>"), F.lit(False))},
+         F.coalesce(F.size(after_fields) == 0, F.lit(False))},
     ]
 
 
