@@ -34,7 +34,7 @@ from changeyard.sources.store import RunLog, TableStore
 
 # Layout version of the warehouse folders; part of the shared folder name so a
 # library change in table layout never reuses tables written by another layout.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 HISTORIES = {
     "customer_history": (CUSTOMERS, "customer_id"),
@@ -77,10 +77,14 @@ class Warehouse:
     def arrived_keys(self, name: str, since, until) -> DataFrame:
         """Ids with a version whose message reached the broker in [since, until).
 
-        Ids may repeat: they only feed semi joins, which need no distinct keys.
+        The inputs are partitioned by arrival date, so only the dates of the
+        window are read.  Ids may repeat: they only feed semi joins, which
+        need no distinct keys.
         """
         v = self.inputs[name]
-        window = (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until))
+        since, until = as_datetime(since), as_datetime(until)
+        window = (F.col("date").between(F.lit(since.date()), F.lit(until.date()))
+                  & (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until)))
         return v.filter(window).select(SPECS[name].key)
 
     # -- the three independent chains of a refresh ------------------------
@@ -115,9 +119,12 @@ class Warehouse:
     def fact_chain(self, state: dict | None, as_of: dt.datetime, seq: int) -> tuple[dict, dict]:
         """One incremental load of the transaction fact.
 
-        Only transactions with a version newer than the mark can be taken, so
-        just those are staged, and just the accounts they reference.  An
-        absent or empty fact is a first run and takes everything.
+        A transaction's staged row changes only when a new version arrives,
+        and the mark only rises, so a transaction not taken (or already taken)
+        by the previous run can only be taken now if a version of it arrived
+        since.  Just those transactions are staged, and just the accounts they
+        reference.  An absent or empty fact is a first run and takes
+        everything; a run not after the previous one stages everything.
         """
         stats = state["stats"] if state else {}
         fact_prev = self.store.read_path(state["tables"].get("transaction_fact")) if state else None
@@ -128,6 +135,8 @@ class Warehouse:
             txns = self.staged("transactions", as_of)
         elif mark is None:
             txns = self.staged("transactions", as_of).limit(0)
+        elif as_of > state["as_of"]:
+            txns = self.staged_keys("transactions", as_of, self.arrived_keys("transactions", state["as_of"], as_of))
         else:
             versions = staging.visible_versions(self.inputs["transactions"], as_of)
             newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id")
@@ -242,8 +251,9 @@ class Warehouse:
 def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataFrame]:
     """Per-table versions (extract rows and captured images), decoded once and written under ``root``.
 
-    All tables are written by one job partitioned by ``table_name``, so the
-    change log is parsed once; writing cuts the lineage of the decode and
+    All tables are written by one job partitioned by ``table_name`` and
+    arrival ``date``, so the change log is parsed once and a run's arrival
+    window reads only its dates; writing cuts the lineage of the decode and
     every later run reads typed columns instead of JSON.
     """
     path = join(root, "versions")
@@ -257,7 +267,8 @@ def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataF
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p, allowMissingColumns=True)
-        union.write.mode("overwrite").partitionBy("table_name").parquet(path)
+        union.hint("rebalance", "table_name", "date").write.mode("overwrite") \
+            .partitionBy("table_name", "date").parquet(path)
         RunLog(spark, join(root, "_inputs")).append("versions", {"path": path})
     stored = spark.read.parquet(path)
     return {name: stored.filter(F.col("table_name") == name).select(*s.landing_columns, "_lsn", "_ts", "date")
