@@ -45,16 +45,17 @@ def iso_utc_text(instant: Column) -> Column:
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal for a UTC wall time."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal for a UTC wall time.
+
+    Built from text, because a Python ``datetime`` literal passes through the
+    local and session time zones.
+    """
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def instant_literal(value: dt.datetime | str) -> Column:
     """A ``timestamp`` literal for a UTC instant, independent of the session zone."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
+    value = as_datetime(value)
     micros = int((value.replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
                  / dt.timedelta(microseconds=1))
     return F.timestamp_micros(F.lit(micros))
