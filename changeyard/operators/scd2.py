@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from changeyard.functions.time import ntz_literal, parse_iso_utc, utc_wall_time
 from changeyard.operators.staging import typed
 
-SCD_COLUMNS = ["valid_from", "valid_to", "scd_id", "updated_at"]
-
-
 def detect_changes(history: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str]) -> DataFrame:
     """Staged rows with ``change`` = new, changed or unchanged against the open history row."""
     if history is None:
@@ -45,8 +42,15 @@ def version_id(key: str) -> F.Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col("valid_from").cast("string")))
 
 
-def scd2_step(history: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str], as_of) -> DataFrame:
-    """The history after one run at ``as_of``."""
+def scd2_step(history: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str], as_of,
+              check_unique: bool = False) -> DataFrame:
+    """The history after one run at ``as_of``.
+
+    The source must hold one row per key; ``check_unique=True`` verifies it
+    first (one aggregation) and raises otherwise.
+    """
+    if check_unique:
+        require_one_row_per_key(staged, key)
     if staged.select(key).schema[0].dataType.simpleString() not in ("string", "bigint", "int"):
         raise TypeError("SCD2 keys must be strings or integers")
     run_time = ntz_literal(as_of)

@@ -13,7 +13,7 @@ from changeyard.operators import facts, marts, scd2
 from changeyard.operators.audits import history_checks as check_history
 from changeyard.operators.windows import carry_forward_by_key
 from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
-from changeyard.plans.warehouse import built_warehouse, open_warehouse
+from changeyard.plans.warehouse import WAREHOUSE_TABLES, built_warehouse, open_warehouse
 from changeyard.schemas import SPECS
 from changeyard.session import join, new_workspace
 from changeyard.sources import tables as source_tables
@@ -244,8 +244,7 @@ def warehouse_refresh(spark: SparkSession, base: str,
     for t in run_times:
         wh.refresh(t)
     stats = wh.store.last_run()["stats"]
-    rows = [(name, int(stats[f"{name}_rows"])) for name in
-            ("customer_history", "account_history", "transaction_fact", "customer_mart", "account_mart")]
+    rows = [(name, int(stats[f"{name}_rows"])) for name in WAREHOUSE_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 

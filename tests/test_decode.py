@@ -43,8 +43,10 @@ CASES = [
 
 
 def test_envelope_cases(spark):
+    from changeyard.functions.json import REJECT_REASONS
     decoded = cdc.captured_messages(messages(spark, [c[0] for c in CASES]), ["accounts"])
     got = {r["offset"]: r for r in decoded.select("offset", "reason", "has_image").collect()}
+    assert {r["reason"] for r in got.values()} - {None} == set(REJECT_REASONS)
     for i, (_, reason, lands) in enumerate(CASES):
         assert got[i]["reason"] == reason, (i, got[i])
         assert bool(got[i]["has_image"]) == lands, (i, got[i])

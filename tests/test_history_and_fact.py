@@ -145,3 +145,19 @@ def test_staging_plan_limits_per_key_before_shuffle(spark, small):
         .executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_history_step_rejects_a_source_with_repeated_keys(spark):
+    import pytest
+    staged = staged_accounts(spark, [("1", 1.0, "USD"), ("1", 2.0, "USD")], R1)
+    with pytest.raises(ValueError):
+        scd2.scd2_step(None, staged, "account_id", ["balance"], R1, check_unique=True)
+
+
+def test_published_table_is_replaced_whole(spark):
+    from changeyard.session import join, new_workspace
+    from changeyard.sources.publish import publish_table, read_published
+    target = join(new_workspace(spark, "t-publish"), "t")
+    publish_table(spark.createDataFrame([(1,), (2,)], "x int"), target)
+    publish_table(spark.createDataFrame([(3,)], "x int"), target)
+    assert [r["x"] for r in read_published(spark, target).collect()] == [3]
