@@ -65,7 +65,7 @@ class Warehouse:
         return staging.stage(self.inputs[name], SPECS[name], as_of)
 
     def staged_keys(self, name: str, as_of, keys: DataFrame) -> DataFrame:
-        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``, repeats allowed).
+        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``).
 
         A semi join keeps every version of those ids, so each one's winner is
         exactly its full-staging row; the per-key ranking then only touches
@@ -78,14 +78,15 @@ class Warehouse:
         """Ids with a version whose message reached the broker in [since, until).
 
         The inputs are partitioned by arrival date, so only the dates of the
-        window are read.  Ids may repeat: they only feed semi joins, which
-        need no distinct keys.
+        window are read.  Ids are de-duplicated map-side first: a hot key (the
+        clearing account updates all day) would otherwise flood one task of a
+        semi join that is too large to broadcast.
         """
         v = self.inputs[name]
         since, until = as_datetime(since), as_datetime(until)
         window = (F.col("date").between(F.lit(since.date()), F.lit(until.date()))
                   & (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until)))
-        return v.filter(window).select(SPECS[name].key)
+        return v.filter(window).select(SPECS[name].key).distinct()
 
     # -- the three independent chains of a refresh ------------------------
     # Each takes the state its previous run left (table folders, statistics
@@ -139,10 +140,10 @@ class Warehouse:
             txns = self.staged_keys("transactions", as_of, self.arrived_keys("transactions", state["as_of"], as_of))
         else:
             versions = staging.visible_versions(self.inputs["transactions"], as_of)
-            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id")
+            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
             txns = self.staged_keys("transactions", as_of, newer)
         taken = facts.newer_than(txns, mark, first_run)
-        owners = taken.select(F.col("account_id").cast("bigint").alias("id"))
+        owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
         accounts = self.staged_keys("accounts", as_of, owners)
         delta = facts.enrich_transactions(taken, accounts, as_of)
         fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
