@@ -296,9 +296,21 @@ def open_warehouse(spark: SparkSession, base: str, fresh: bool = False, root: st
     return Warehouse(spark, root, version_inputs(spark, base, root), checks)
 
 
+_build_locks: dict[str, threading.Lock] = {}
+_build_locks_guard = threading.Lock()
+
+
 def built_warehouse(spark: SparkSession, base: str, last_run=LAST_RUN, first_run=FIRST_RUN,
                     fresh: bool = False) -> Warehouse:
-    """The warehouse after the daily runs from ``first_run`` through ``last_run``."""
-    wh = open_warehouse(spark, base, fresh)
-    wh.run_series(daily_runs(first_run, last_run))
+    """The warehouse after the daily runs from ``first_run`` through ``last_run``.
+
+    Jobs of one process that need the same warehouse build it one at a time;
+    the later ones find the runs logged and only read.
+    """
+    root = warehouse_root(spark, base, fresh)
+    with _build_locks_guard:
+        lock = _build_locks.setdefault(root, threading.Lock())
+    with lock:
+        wh = open_warehouse(spark, base, root=root)
+        wh.run_series(daily_runs(first_run, last_run))
     return wh
