@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeyard.functions.time import as_datetime, ntz_literal, utc_wall_time
+from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal, utc_wall_time
 from changeyard.operators import facts, marts, scd2
 from changeyard.operators.audits import history_checks as check_history
+from changeyard.operators.cdc import split_malformed
 from changeyard.operators.windows import carry_forward_by_key
 from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
 from changeyard.plans.warehouse import WAREHOUSE_TABLES, built_warehouse, open_warehouse
 from changeyard.schemas import SPECS
 from changeyard.session import join, new_workspace
 from changeyard.sources import tables as source_tables
+from changeyard.sources.publish import publish_table
 from changeyard.sources.store import TableStore, typed_stats
 
 MIDPOINT = dt.datetime(2025, 3, 1)
@@ -200,8 +202,6 @@ def late_rows_report(spark: SparkSession, base: str, as_of=LAST_RUN) -> DataFram
 
 def deleted_but_current(spark: SparkSession, base: str, before=LAST_RUN) -> DataFrame:
     """Customers and accounts deleted at the source that the final marts still show as current."""
-    from changeyard.functions.time import instant_literal
-    from changeyard.operators.cdc import split_malformed
     good, _ = split_malformed(decoded_messages(spark, base))
     deletes = (good.filter(F.col("table_name").isin("customers", "accounts") & (F.col("op") == "d")
                            & (F.col("timestamp") < instant_literal(before)) & F.col("before_id").isNotNull())
@@ -251,7 +251,6 @@ def warehouse_refresh(spark: SparkSession, base: str,
 
 def publish_account_mart(spark: SparkSession, base: str) -> DataFrame:
     """Publish the account mart after the 2025-03-01 run, then again after the last run."""
-    from changeyard.sources.publish import publish_table
     wh = built_warehouse(spark, base)
     target = join(new_workspace(spark, "published"), "account_mart")
     publish_table(wh.table("account_mart", as_of=MIDPOINT), target)
@@ -263,7 +262,6 @@ def publish_account_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, base: str, table: str, first_run=FIRST_RUN, last_run=LAST_RUN) -> DataFrame:
     """A table's SCD2 history for every daily run, computed in one pass instead of run by run."""
-    from changeyard.functions.time import daily_runs
     wh = open_warehouse(spark, base)
     return scd2.backfill(wh.inputs[table], SPECS[table], wh.checks[table], daily_runs(first_run, last_run))
 
