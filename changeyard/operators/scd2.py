@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeyard.functions.time import ntz_literal, parse_iso_utc, utc_wall_time
+from changeyard.functions.time import as_datetime, ntz_literal, parse_iso_utc, utc_wall_time
 from changeyard.operators.staging import typed
 
 def detect_changes(history: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str]) -> DataFrame:
@@ -123,3 +123,18 @@ def backfill(versions: DataFrame, spec, check_cols: list[str], run_times: list)
                .withColumn("scd_id", version_id(key))
                .withColumn("updated_at", F.col("valid_from")))
     return history
+
+
+def end_of_day_snapshot(history: DataFrame, key: str, columns: list[str], first_day, last_day) -> DataFrame:
+    """One row per key and day from ``first_day`` to ``last_day``: the version in force at the day's end.
+
+    A version covers the end of every day from the date of ``valid_from``
+    through the day before the date of ``valid_to`` (open versions through
+    ``last_day``).  Versions of a key do not overlap, so each key and day gets
+    at most one row; days before a key's first version have none.
+    """
+    first, last = F.lit(as_datetime(first_day).date()), F.lit(as_datetime(last_day).date())
+    start = F.greatest(F.col("valid_from").cast("date"), first)
+    end = F.least(F.coalesce(F.date_sub(F.col("valid_to").cast("date"), 1), last), last)
+    days = F.when(start <= end, F.sequence(start, end))
+    return history.select(key, *columns, F.explode(days).alias("day"))

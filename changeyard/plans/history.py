@@ -278,3 +278,12 @@ def customer_history_backfill(spark: SparkSession, base: str) -> DataFrame:
     cols = ["customer_id", "first_name", "last_name", "email", "created_at", "load_timestamp",
             "valid_from", "valid_to", "scd_id", "updated_at"]
     return history_backfill(spark, base, "customers").select(*cols)
+
+
+def account_balance_history(spark: SparkSession, base: str, first_day=FIRST_RUN,
+                            last_day=LAST_RUN - dt.timedelta(days=1)) -> DataFrame:
+    """End-of-day balance, currency and owner per account and day, from the account history."""
+    history = built_warehouse(spark, base).table("account_history")
+    return scd2.end_of_day_snapshot(history, "account_id", ["customer_id", "balance", "currency"],
+                                    first_day, last_day).select("account_id", "day", "customer_id", "balance",
+                                                                "currency")

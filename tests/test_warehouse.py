@@ -97,3 +97,19 @@ def test_stopped_series_resumes_to_the_same_tables(spark, odd, built):
         a = collections.Counter(map(tuple, wh.table(name).collect()))
         b = collections.Counter(map(tuple, built.table(name).collect()))
         assert a == b, name
+
+
+def test_end_of_day_snapshot_matches_point_lookups(built):
+    from changeyard.operators.scd2 import end_of_day_snapshot, history_as_of
+    history = built.table("account_history")
+    first, last = dt.datetime(2025, 2, 2), dt.datetime(2025, 3, 20)
+    snap = end_of_day_snapshot(history, "account_id", ["balance"], first, last)
+    got = collections.Counter((r["account_id"], r["day"], r["balance"]) for r in snap.collect())
+    expected = collections.Counter()
+    day = first
+    while day <= last:
+        moment = day + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
+        for r in history_as_of(history, moment, ["account_id", "balance"]).collect():
+            expected[(r["account_id"], day.date(), r["balance"])] += 1
+        day += dt.timedelta(days=1)
+    assert got == expected
