@@ -24,6 +24,7 @@ DEFAULT_AS_OF = LAST_RUN
 
 
 def captured_names(spark: SparkSession, base: str) -> list[str]:
+    """Names of the tables the capture settings mark as captured."""
     return tables.captured_table_names(tables.capture_settings(spark, base))
 
 
@@ -39,4 +40,5 @@ def versions(spark: SparkSession, base: str, spec: TableSpec, decoded: DataFrame
 
 
 def spec(name: str) -> TableSpec:
+    """The declared spec of a captured table."""
     return SPECS[name]

@@ -100,11 +100,13 @@ def _extracts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def violations_of(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Row-rule breaches of all extracts."""
     return reduce(DataFrame.unionByName,
                   [constraints.violations(df, BY_EXTRACT[name], name) for name, df in extracts.items()])
 
 
 def duplicates_of(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Repeated primary keys and unique columns of all extracts."""
     parts = []
     for name, df in extracts.items():
         cols = ["id"] + [c for t, c in UNIQUE_COLUMNS if t == name]
@@ -113,6 +115,7 @@ def duplicates_of(extracts: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans_of(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Reference breaches between the extracts."""
     return reduce(DataFrame.unionByName,
                   [constraints.orphans(extracts[child], child, fk, extracts[parent], pk)
                    for child, fk, parent, pk in FOREIGN_KEYS])

@@ -13,6 +13,7 @@ from changeyard.sources.store import TableStore
 
 
 def staged(spark: SparkSession, base: str, table: str, as_of=DEFAULT_AS_OF, decoded=None) -> DataFrame:
+    """One table staged as of ``as_of`` from its extract and captured changes."""
     s = spec(table)
     return staging.stage(versions(spark, base, s, decoded), s, as_of)
 

@@ -289,6 +289,7 @@ def warehouse_root(spark: SparkSession, base: str, fresh: bool = False) -> str:
 
 
 def open_warehouse(spark: SparkSession, base: str, fresh: bool = False, root: str | None = None) -> Warehouse:
+    """The warehouse for the source tables at ``base``, with its version inputs written once."""
     root = root or warehouse_root(spark, base, fresh)
     settings = source_tables.capture_settings(spark, base)
     checks = {name: source_tables.check_columns(settings, name) or list(default)

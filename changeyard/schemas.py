@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Columns, types, key and rules of one captured table across its layers."""
     name: str                       # captured table name, last segment of its topic
     extract: str                    # source extract table read at capture start
     landing: tuple                  # (column, landing type) in declared order
