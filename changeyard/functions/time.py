@@ -30,8 +30,14 @@ def millis_to_utc(millis: Column) -> Column:
 
 
 def parse_iso_utc(text: Column) -> Column:
-    """ISO-8601 text such as ``2025-02-01T00:07:31.69Z`` -> UTC wall time; NULL when unparseable."""
-    return utc_wall_time(F.try_to_timestamp(text))
+    """ISO-8601 text such as ``2025-02-01T00:07:31.69Z`` -> UTC wall time; NULL when unparseable.
+
+    Text with a zone designator is converted to UTC; text without one is
+    taken as UTC wall time already, never as session-zone time.
+    """
+    has_zone = F.trim(text).rlike(r"(?i)(z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(has_zone, utc_wall_time(F.try_to_timestamp(text))) \
+        .otherwise(F.trim(text).try_cast("timestamp_ntz"))
 
 
 def utc_date(instant: Column) -> Column:
