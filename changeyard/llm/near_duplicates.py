@@ -12,9 +12,10 @@ union.  The join finds every such pair without comparing all pairs:
    segments with unrelated texts and are left out first.  A text with too few
    others indexes its full set as well, in a second index of such texts only,
    and there its empty segments too if it still has too few.
-4. Pairs that meet in a segment are verified on their full sets.  First every
-   text is held against one text of each segment; then only texts that are not
-   connected yet are compared, if their sizes and parity sketches allow a link.
+4. Pairs that meet in a segment are dropped if their sizes or parity sketches
+   rule out a link, and verified on their full sets otherwise.  First every text
+   is held against one text of each segment; then only texts that are not
+   connected yet are compared.
 
 Texts with equal sets are handled as one from the start.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.llm.common import bit_table, materialize, pick
@@ -46,7 +47,7 @@ PART_SIGNATURES = 1_000_000
 SEGMENTS_PER_SHINGLE = 2.2
 LEAST_SEGMENTS = 16
 BANDS = 3 ** np.arange(33, dtype=np.int64)  # band j holds sizes from 3**j to below 4 * 3**j
-PARITY_BITS = 512
+PARITY_BITS = 2048
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,20 +61,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an id.  An empty table gives an empty result.
     """
     docs = pick(docs, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    profile = materialize(docs.mapInArrow(_profile, "doc_id long, size long, key long, frequent boolean"), "profiles")
+    schema = "doc_id long, size long, key long, frequent boolean, parity array<long>"
+    profile = materialize(docs.mapInArrow(_profile, schema), "profiles")
     texts = profile.filter("not frequent")
     frequent = (profile.filter("frequent").groupBy("key").agg(F.sum("size").alias("texts"))
                 .filter(F.col("texts") >= FREQUENT))
     total = texts.agg(F.sum("size")).first()[0] or 0
     members = _segments(docs, bit_table(frequent, "key", TABLE_BITS), 1 + total // (2 * PART_SIGNATURES))
-    sets = _candidate_sets(docs, members)
+    sketches = materialize(
+        texts.select(F.col("key").alias("owner"), "size", "parity")
+        .join(members.select("owner").distinct(), "owner", "left_semi").dropDuplicates(["owner"]), "sketches")
 
     hubs = members.groupBy("bucket").agg(F.min("owner").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     pairs = (members.join(hubs, "bucket").filter("owner <> hub")
              .select(F.col("hub").alias("a"), F.col("owner").alias("b")).distinct())
-    links = materialize(_verified(pairs, sets), "near-links")
-    rest = _unconnected_pairs(members, sets, connected_components(links))
-    links = materialize(links.union(_verified(rest, sets)).distinct(), "near-links")
+    links = _verified(_possible(pairs, sketches), docs)
+    rest = _unconnected_pairs(members, sketches, connected_components(links))
+    links = materialize(links.union(_verified(rest, docs)).distinct(), "near-links")
     return _label(texts, links)
 
 
@@ -107,7 +111,9 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and key of every text's set, and the shingles that repeat across a batch."""
     for batch in batches:
         sizes, keys, seen = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        parity = []
         for _, hashes, counts in shingle_sets(batch["text"]):
+            parity += _parities(hashes, counts)
             sizes.append(counts)
             keys.append(_set_keys(hashes, counts))
             seen.append(hashes)
@@ -116,9 +122,21 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = np.diff(np.append(first, len(hashes)))
         often = repeats >= BATCH_REPEATS
         yield _table(doc_id=batch["doc_id"], size=np.concatenate(sizes), key=np.concatenate(keys),
-                     frequent=np.zeros(batch.num_rows, bool))
+                     frequent=np.zeros(batch.num_rows, bool), parity=pa.array(parity, pa.list_(pa.int64())))
         yield _table(doc_id=pa.nulls(int(often.sum()), pa.int64()), size=repeats[often],
-                     key=hashes[first[often]].view(np.int64), frequent=np.ones(int(often.sum()), bool))
+                     key=hashes[first[often]].view(np.int64), frequent=np.ones(int(often.sum()), bool),
+                     parity=pa.nulls(int(often.sum()), pa.list_(pa.int64())))
+
+
+def _parities(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """For each set, whether an odd number of its shingles falls on each of PARITY_BITS places.
+
+    Two sketches differ in no more places than their sets differ in shingles.
+    """
+    places = (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    ends = np.cumsum(counts).tolist()
+    return [np.packbits(np.bincount(places[a:b], minlength=PARITY_BITS) & 1).view(np.int64)
+            for a, b in zip([0, *ends], ends)]
 
 
 def _table(**columns) -> pa.RecordBatch:
@@ -274,9 +292,8 @@ def _shared_segments(table: pa.Table) -> pa.Table:
 # Verification
 
 
-def _candidate_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Full sets, sizes and parity sketches of the texts that met another one."""
-    wanted = members.select("owner").distinct()
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the owners in ``wanted``, each once."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bit_table(wanted, "owner", TABLE_BITS)))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,48 +309,48 @@ def _candidate_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
                         seen.add(int(keys[i]))
                         rows.append(i)
                 sets = [hashes[ends[i] - counts[i]:ends[i]].view(np.int64) for i in rows]
-                parity = [np.packbits(np.bincount(x & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).view(np.int64)
-                          for x in sets]
-                yield _table(owner=keys[rows], size=counts[rows], shingles=pa.array(sets, pa.list_(pa.int64())),
-                             parity=pa.array(parity, pa.list_(pa.int64())))
+                yield _table(owner=keys[rows], shingles=pa.array(sets, pa.list_(pa.int64())))
 
-    found = docs.select("text").mapInArrow(
-        chosen, "owner long, size long, shingles array<long>, parity array<long>")
-    once = found.groupBy("owner").agg(*[F.first(c).alias(c) for c in ("size", "shingles", "parity")])
-    return materialize(once.join(wanted, "owner", "left_semi"), "shingle-sets")
+    found = docs.select("text").mapInArrow(chosen, "owner long, shingles array<long>")
+    return found.join(wanted, "owner", "left_semi").dropDuplicates(["owner"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share at least 3/4 of their union."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("owner").alias(name), F.col("size").alias(f"size_{name}"),
-                           F.col("shingles").alias(f"set_{name}"))
+    pairs = materialize(pairs, "near-pairs")
+    wanted = pairs.select(F.col("a").alias("owner")).union(pairs.select(F.col("b").alias("owner"))).distinct()
+    sets = materialize(_full_sets(docs, wanted), "shingle-sets")
+    one = sets.select(F.col("owner").alias("a"), F.col("shingles").alias("one"))
+    two = sets.select(F.col("owner").alias("b"), F.col("shingles").alias("two"))
+    both = F.size(F.array_intersect("one", "two")).cast("long")
+    linked = 100 * both >= 75 * (F.size("one") + F.size("two") - both)
+    return materialize(pairs.join(one, "a").join(two, "b").filter(linked).select("a", "b"), "near-links")
 
-    both = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    return (pairs.join(sets.select(F.col("owner").alias("a"), F.col("size").alias("m")), "a")
-            .join(sets.select(F.col("owner").alias("b"), F.col("size").alias("n")), "b")
-            .filter(_sizes_allow("m", "n")).select("a", "b")
-            .join(side("a"), "a").join(side("b"), "b")
-            .filter(100 * both >= 75 * (F.col("size_a") + F.col("size_b") - both)).select("a", "b"))
 
+def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches do not rule out."""
+    one, two = sketches.alias("one"), sketches.alias("two")
+    return (pairs.join(one, F.col("a") == F.col("one.owner")).join(two, F.col("b") == F.col("two.owner"))
+            .filter(_may_link()).select("a", "b"))
 
-def _sizes_allow(m: str, n: str):
-    return 4 * F.least(m, n) >= 3 * F.greatest(m, n)
+
+def _may_link() -> Column:
+    """Whether sets ``one`` and ``two`` can be linked by their sizes and sketches."""
+    apart = sum(F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("two.parity")[i]))
+                for i in range(PARITY_BITS // 64))
+    return ((4 * F.least("one.size", "two.size") >= 3 * F.greatest("one.size", "two.size"))
+            & (7 * apart <= F.col("one.size") + F.col("two.size")))
 
 
-def _unconnected_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _unconnected_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs that share a segment, belong to different components and may be linked."""
     labelled = (members.join(roots.withColumnRenamed("node", "owner"), "owner", "left")
                 .withColumn("root", F.coalesce("root", "owner")))
     mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
              .filter("x <> y").select("bucket"))
     open_members = (labelled.join(mixed, "bucket", "left_semi")
-                    .join(sets.select("owner", "size", "parity"), "owner"))
+                    .join(sketches, "owner"))
     one, two = open_members.alias("one"), open_members.alias("two")
-    apart = sum(F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("two.parity")[i]))
-                for i in range(PARITY_BITS // 64))
-    may_link = ((F.col("one.owner") < F.col("two.owner")) & (F.col("one.root") != F.col("two.root"))
-                & _sizes_allow("one.size", "two.size")
-                & (7 * apart <= F.col("one.size") + F.col("two.size")))
+    may_link = ((F.col("one.owner") < F.col("two.owner")) & (F.col("one.root") != F.col("two.root")) & _may_link())
     return (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & may_link)
             .select(F.col("one.owner").alias("a"), F.col("two.owner").alias("b")).distinct())
