@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeyard.llm import byte_bpe
 from changeyard.llm.exact_duplicates import exact_duplicates
+from changeyard.llm.licenses import scan_licenses
+from changeyard.llm.metric_search import top_inner_products
 from changeyard.llm.mixing import mix_sources
 from changeyard.llm.near_duplicates import near_duplicates
 from changeyard.llm.quality import quality_filter
@@ -37,6 +39,17 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     return shard_documents(read_table(spark, base, "documents"))
 
 
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """License notices found in the documents."""
+    return scan_licenses(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five largest inner products with every 50th vector."""
+    vectors = read_table(spark, base, "embeddings")
+    return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
 def text_quality(spark: SparkSession, base: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it stays."""
     return quality_filter(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
