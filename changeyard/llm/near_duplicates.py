@@ -35,8 +35,8 @@ from changeyard.llm.shingles import mix, shingle_sets
 
 # A shingle counts as frequent when batches that hold it in at least
 # BATCH_REPEATS texts report FREQUENT texts in total.
-BATCH_REPEATS = 3
-FREQUENT = 64
+BATCH_REPEATS = 2
+FREQUENT = 24
 
 # Flags of the frequent shingles and of the texts with candidates: 2**22 bits each.
 TABLE_BITS = 22
@@ -47,7 +47,12 @@ PART_SIGNATURES = 1_000_000
 SEGMENTS_PER_SHINGLE = 2.2
 LEAST_SEGMENTS = 16
 BANDS = 3 ** np.arange(33, dtype=np.int64)  # band j holds sizes from 3**j to below 4 * 3**j
+
+# Bits of the parity sketches: one for all sets, and a wide one for large sets,
+# which differ in so many shingles that they would fill the first.
 PARITY_BITS = 2048
+WIDE_BITS = 16384
+WIDE_FROM = 2048
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,7 +66,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an id.  An empty table gives an empty result.
     """
     docs = pick(docs, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    schema = "doc_id long, size long, key long, frequent boolean, parity array<long>"
+    schema = "doc_id long, size long, key long, frequent boolean, parity array<long>, wide array<long>"
     profile = materialize(docs.mapInArrow(_profile, schema), "profiles")
     texts = profile.filter("not frequent")
     frequent = (profile.filter("frequent").groupBy("key").agg(F.sum("size").alias("texts"))
@@ -69,7 +74,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = texts.agg(F.sum("size")).first()[0] or 0
     members = _segments(docs, bit_table(frequent, "key", TABLE_BITS), 1 + total // (2 * PART_SIGNATURES))
     sketches = materialize(
-        texts.select(F.col("key").alias("owner"), "size", "parity")
+        texts.select(F.col("key").alias("owner"), "size", "parity", "wide")
         .join(members.select("owner").distinct(), "owner", "left_semi").dropDuplicates(["owner"]), "sketches")
 
     hubs = members.groupBy("bucket").agg(F.min("owner").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -111,9 +116,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and key of every text's set, and the shingles that repeat across a batch."""
     for batch in batches:
         sizes, keys, seen = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        parity = []
+        parity, wide = [], []
         for _, hashes, counts in shingle_sets(batch["text"]):
-            parity += _parities(hashes, counts)
+            parity += _parities(hashes, counts, PARITY_BITS)
+            wide += _parities(hashes, counts, WIDE_BITS, WIDE_FROM)
             sizes.append(counts)
             keys.append(_set_keys(hashes, counts))
             seen.append(hashes)
@@ -122,20 +128,21 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = np.diff(np.append(first, len(hashes)))
         often = repeats >= BATCH_REPEATS
         yield _table(doc_id=batch["doc_id"], size=np.concatenate(sizes), key=np.concatenate(keys),
-                     frequent=np.zeros(batch.num_rows, bool), parity=pa.array(parity, pa.list_(pa.int64())))
+                     frequent=np.zeros(batch.num_rows, bool), parity=pa.array(parity, pa.list_(pa.int64())),
+                     wide=pa.array(wide, pa.list_(pa.int64())))
         yield _table(doc_id=pa.nulls(int(often.sum()), pa.int64()), size=repeats[often],
                      key=hashes[first[often]].view(np.int64), frequent=np.ones(int(often.sum()), bool),
-                     parity=pa.nulls(int(often.sum()), pa.list_(pa.int64())))
+                     **{name: pa.nulls(int(often.sum()), pa.list_(pa.int64())) for name in ("parity", "wide")})
 
 
-def _parities(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """For each set, whether an odd number of its shingles falls on each of PARITY_BITS places.
+def _parities(hashes: np.ndarray, counts: np.ndarray, bits: int, least: int = 0) -> list[np.ndarray | None]:
+    """For each set of ``least`` shingles or more, which of ``bits`` places get an odd number of them.
 
     Two sketches differ in no more places than their sets differ in shingles.
     """
-    places = (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    places = (hashes & np.uint64(bits - 1)).astype(np.int64)
     ends = np.cumsum(counts).tolist()
-    return [np.packbits(np.bincount(places[a:b], minlength=PARITY_BITS) & 1).view(np.int64)
+    return [np.packbits(np.bincount(places[a:b], minlength=bits) & 1).view(np.int64) if b - a >= least else None
             for a, b in zip([0, *ends], ends)]
 
 
@@ -336,10 +343,13 @@ def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _may_link() -> Column:
     """Whether sets ``one`` and ``two`` can be linked by their sizes and sketches."""
+    sizes = F.col("one.size") + F.col("two.size")
     apart = sum(F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("two.parity")[i]))
                 for i in range(PARITY_BITS // 64))
+    wide = F.aggregate(F.zip_with("one.wide", "two.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, x: total + x)
     return ((4 * F.least("one.size", "two.size") >= 3 * F.greatest("one.size", "two.size"))
-            & (7 * apart <= F.col("one.size") + F.col("two.size")))
+            & (7 * apart <= sizes) & F.coalesce(7 * wide <= sizes, F.lit(True)))
 
 
 def _unconnected_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
