@@ -13,9 +13,9 @@ union.  The join finds every such pair without comparing all pairs:
    others indexes its full set as well, in a second index of such texts only,
    and there its empty segments too if it still has too few.
 4. Pairs that meet in a segment are dropped if their sizes or parity sketches
-   rule out a link, and verified on their full sets otherwise.  First every text
-   is held against one text of each segment; then only texts that are not
-   connected yet are compared.
+   rule out a link, and verified on their full sets otherwise.  First the texts
+   of a segment are held against one of them, a few times over; then only texts
+   that are not connected yet are compared with each other.
 
 Texts with equal sets are handled as one from the start.
 """
@@ -44,6 +44,8 @@ TABLE_BITS = 22
 # Signatures grouped in one task at a time.
 PART_SIGNATURES = 1_000_000
 
+HUB_TURNS = 3
+
 SEGMENTS_PER_SHINGLE = 2.2
 LEAST_SEGMENTS = 16
 BANDS = 3 ** np.arange(33, dtype=np.int64)  # band j holds sizes from 3**j to below 4 * 3**j
@@ -77,11 +79,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts.select(F.col("key").alias("owner"), "size", "parity", "wide")
         .join(members.select("owner").distinct(), "owner", "left_semi").dropDuplicates(["owner"]), "sketches")
 
-    hubs = members.groupBy("bucket").agg(F.min("owner").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = (members.join(hubs, "bucket").filter("owner <> hub")
-             .select(F.col("hub").alias("a"), F.col("owner").alias("b")).distinct())
-    links = _verified(_possible(pairs, sketches), docs)
-    rest = _unconnected_pairs(members, sketches, connected_components(links))
+    links = roots = None
+    for turn in range(HUB_TURNS):
+        found = _verified(_possible(_hub_pairs(members, roots, turn), sketches), docs)
+        links = found if links is None else materialize(links.union(found).distinct(), "near-links")
+        roots = connected_components(links)
+    rest = _unconnected_pairs(members, sketches, roots)
     links = materialize(links.union(_verified(rest, docs)).distinct(), "near-links")
     return _label(texts, links)
 
@@ -352,15 +355,32 @@ def _may_link() -> Column:
             & (7 * apart <= sizes) & F.coalesce(7 * wide <= sizes, F.lit(True)))
 
 
-def _unconnected_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a segment, belong to different components and may be linked."""
+def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets with texts of several components: bucket, owner, root."""
     labelled = (members.join(roots.withColumnRenamed("node", "owner"), "owner", "left")
                 .withColumn("root", F.coalesce("root", "owner")))
     mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
              .filter("x <> y").select("bucket"))
-    open_members = (labelled.join(mixed, "bucket", "left_semi")
-                    .join(sketches, "owner"))
-    one, two = open_members.alias("one"), open_members.alias("two")
-    may_link = ((F.col("one.owner") < F.col("two.owner")) & (F.col("one.root") != F.col("two.root")) & _may_link())
-    return (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & may_link)
+    return labelled.join(mixed, "bucket", "left_semi")
+
+
+def _hub_pairs(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """One text of each bucket, another one each turn, with all others not connected to it yet."""
+    members = members.withColumn("root", F.col("owner")) if roots is None else _mixed_buckets(members, roots)
+    first = F.min_by(F.struct("owner", "root"), F.xxhash64("owner", F.lit(turn)))
+    hubs = members.groupBy("bucket").agg(first.alias("hub"))
+    return (members.join(hubs, "bucket").filter(F.col("root") != F.col("hub.root"))
+            .select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct())
+
+
+def _unconnected_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that share a segment, belong to different components and may be linked."""
+    mixed = _mixed_buckets(members, roots).withColumn("short", F.hash("bucket"))
+    shared = mixed.groupBy("owner").agg(F.collect_set("short").alias("buckets"))
+    mixed = mixed.join(sketches.join(shared, "owner"), "owner")
+    one, two = mixed.alias("one"), mixed.alias("two")
+    # Texts can meet in many buckets; only the first of these gives the pair.
+    first = F.col("one.short") == F.array_min(F.array_intersect("one.buckets", "two.buckets"))
+    wanted = (F.col("one.owner") < F.col("two.owner")) & (F.col("one.root") != F.col("two.root")) & _may_link() & first
+    return (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & wanted)
             .select(F.col("one.owner").alias("a"), F.col("two.owner").alias("b")).distinct())
