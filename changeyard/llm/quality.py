@@ -1,11 +1,12 @@
 """A quality filter: perplexity under a Kneser-Ney model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over runs of four
-characters, trained on every trusted text.  Characters fall into 64 classes, so
+characters, trained on trusted text.  Characters fall into 64 classes, so
 the model has at most 64**4 entries however large the corpus is.  Its counts are
 grouped and joined by Spark; the finished model is sent to the tasks that score
 the texts.  A text is rejected when its perplexity exceeds nearly all trusted
-texts of its language.
+texts of its language.  Half of the trusted texts train the model and the other
+half, which the model has not seen, sets the thresholds.
 """
 
 from __future__ import annotations
@@ -62,10 +63,11 @@ def quality_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUANTIL
     trusted = materialize(pick(labels, doc_id="doc_id", quality="quality").filter("doc_id IS NOT NULL")
                           .groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
                           .select("doc_id"), "trusted")
-    model = train_model(trusted_texts(docs, trusted))
+    seen = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    model = train_model(trusted_texts(docs, trusted.filter(seen)))
     scores = materialize(_score(docs, model), "perplexities")
 
-    known = scores.join(trusted, "doc_id", "left_semi").filter("perplexity IS NOT NULL")
+    known = scores.join(trusted.filter(~seen), "doc_id", "left_semi").filter("perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
     by_lang = known.groupBy(F.col("lang").alias("of")).agg(limit)
     overall = known.agg(limit).first()[0]

@@ -31,3 +31,8 @@ def docs(spark):
     rows = [(i, t, "en" if i % 2 else None, None if i % 5 == 0 else f"s{i % 2}", "extra", 1) for i, t in enumerate(TEXTS)]
     rows += [rows[3], rows[7], (None, BASE, "en", "s1", "extra", 1)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string, slot int")
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
