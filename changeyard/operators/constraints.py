@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.time import ntz_literal, parse_iso_utc
 from changeyard.schemas import TableSpec
+from changeyard.session import new_workspace
 
 _COMPARE = {">=": lambda c, b: c >= b, ">": lambda c, b: c > b, "<=": lambda c, b: c <= b, "<": lambda c, b: c < b}
 
@@ -83,7 +84,9 @@ def cascade_delete(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     remaining_customers = customers.join(gone_customers.withColumnRenamed("customer_id", "id"), "id", "left_anti")
     remaining_accounts = accounts.join(gone_customers, "customer_id", "left_anti")
     remaining_txns = txns.join(gone_accounts, "account_id", "left_anti")
-    return removed, remaining_customers, remaining_accounts, remaining_txns
+    # Joins put their key first; what remains is written back in its own column order.
+    return (removed, remaining_customers.select(customers.columns), remaining_accounts.select(accounts.columns),
+            remaining_txns.select(txns.columns))
 
 
 def apply_defaults(images: DataFrame, spec: TableSpec, as_of: dt.datetime, columns: list[tuple[str, str]]) -> DataFrame:
@@ -116,10 +119,14 @@ def assign_ids(rows: DataFrame, order_cols: list[str], start: int, partitions: i
 
     No global window: rows are range-partitioned on the order, numbered within
     their partition, and shifted by the sizes of earlier partitions (one small
-    row per partition, broadcast back).
+    row per partition, broadcast back).  The partitioned rows are written once:
+    its bounds come from a sample, and a second sample would deal rows anew.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
+    path = new_workspace(rows.sparkSession, "ids")
+    ranged.write.parquet(path)
+    ranged = rows.sparkSession.read.schema(ranged.schema).parquet(path)
     ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total runs over a table of partition sizes only.

@@ -279,12 +279,14 @@ def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataF
 def warehouse_root(spark: SparkSession, base: str, fresh: bool = False) -> str:
     """Folder of the warehouse built from the source tables at ``base``.
 
-    The same sources map to the same folder, so a series that stopped resumes
-    where it left off and later jobs read the tables it wrote.
+    Unchanged sources map to the same folder, so a series that stopped resumes
+    where it left off and later jobs read the tables it wrote.  Any change of
+    their files leads to a new warehouse.
     """
     if fresh:
         return new_workspace(spark, "warehouse")
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    state = f"{base.rstrip('/')} {source_tables.source_state(spark, base)}"
+    digest = hashlib.sha1(state.encode()).hexdigest()[:12]
     return join(checkpoint_root(spark), "changeyard", f"warehouse-{LAYOUT}-{digest}")
 
 

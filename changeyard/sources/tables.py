@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changeyard.schemas import SPECS
 from changeyard.session import join
 
 # capture_tables is configuration: one row per table of the source schema.
@@ -47,6 +51,19 @@ def check_columns(settings: list[dict], table: str) -> list[str]:
     return []
 
 
+def source_state(spark: SparkSession, base: str) -> str:
+    """A digest of the files behind the source tables, which changes when any of them does.
+
+    Only file names, sizes and times are read.
+    """
+    names = ["change_log", "capture_tables", *[spec.extract for spec in SPECS.values()]]
+    files = [read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size",
+                                                  "_metadata.file_modification_time") for name in names]
+    found = reduce(DataFrame.union, files).distinct()
+    row = found.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*found.columns))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def extract(spark: SparkSession, base: str, spec) -> DataFrame:
     """The extract of a captured table taken when capture started."""
     return read_table(spark, base, spec.extract)
