@@ -30,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BEFORE_SPACE = re.compile(r"(?= \S)")
 
 # Words contracted by one query, and encoded pieces that a task remembers.
-QUERY_WORDS = 50_000
-KNOWN_PIECES = 400_000
+QUERY_WORDS = 20_000
+KNOWN_PIECES = 200_000
 
 # Words up to this many bytes contract one pair per step, which needs fewer joins;
 # longer ones contract all pairs of the lowest rank at once, which needs fewer steps.
@@ -94,7 +94,7 @@ class _Codec:
         self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.words = regex.compile(SPLIT)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
         # One character per byte: DuckDB aggregates text, not bytes.
