@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +26,15 @@ from changeyard.llm.common import pick
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No word of SPLIT goes on over a space that is followed by something else.
-BEFORE_SPACE = re.compile(r"(?= \S)")
-
-# Words contracted by one query, and encoded pieces that a task remembers.
-QUERY_WORDS = 20_000
-KNOWN_PIECES = 200_000
+# Words of the texts encoded together, different words contracted by one query, and
+# encoded words that a worker remembers.
+RUN_WORDS = 600_000
+QUERY_WORDS = 60_000
+KNOWN_WORDS = 600_000
 
 # Words up to this many bytes contract one pair per step, which needs fewer joins;
 # longer ones contract all pairs of the lowest rank at once, which needs fewer steps.
-SHORT_WORD = 128
+SHORT_WORD = 32
 
 ENCODE_SQL = """
 WITH RECURSIVE state(word, pos, id, done) AS (
@@ -88,7 +87,7 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 class _Codec:
-    """The tables of one vocabulary in a task's own DuckDB, and the pieces encoded so far."""
+    """The tables of one vocabulary in a worker's own DuckDB, and the words encoded so far."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
@@ -129,30 +128,30 @@ class _Codec:
             for a, b, text in zip([0, *ends], ends, found["decoded"].to_pylist()):
                 yield flat[a:b], text.encode("latin-1")
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces of text that are not known yet."""
-        if len(self.known) + len(pieces) > KNOWN_PIECES:
+    def _learn(self, words: set[str]) -> list[str]:
+        """Encode the words that are not known yet; returns the long ones among them."""
+        if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
-        new = {p: self.words.findall(p) for p in pieces if p not in self.known}
-        words = {w for found in new.values() for w in found}
+        words.difference_update(self.known)
         long = [w for w in words if len(w.encode()) > SHORT_WORD]
         short = list(words.difference(long))
-        coded = dict(zip(short + long, chain(self._encode_words(short), self._encode_words(long))))
-        for piece, found in new.items():
-            parts = [coded[w] for w in found]
-            self.known[piece] = parts[0] if len(parts) == 1 else tuple(map(b"".join, zip(*parts))) or (b"", b"")
+        self.known.update(zip(short, self._encode_words(short)))
+        self.known.update(zip(long, self._encode_words(long)))
+        return long
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids and decoded bytes of each text, in runs that share their new pieces."""
+        """Ids and decoded bytes of each text, in runs that share their new words."""
         run, size = [], 0
         for i, text in enumerate(texts):
-            run.append(BEFORE_SPACE.split(text or ""))
+            run.append(self.words.findall(text or ""))
             size += len(run[-1])
-            if size >= KNOWN_PIECES or i == len(texts) - 1:
-                self.learn({p for pieces in run for p in pieces})
-                for pieces in run:
-                    coded = [self.known[p] for p in pieces]
+            if size >= RUN_WORDS or i == len(texts) - 1:
+                long = self._learn(set().union(*run))
+                for words in run:
+                    coded = [self.known[w] for w in words]
                     yield b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
+                for word in long:  # of any length, and seldom seen again
+                    del self.known[word]
                 run, size = [], 0
 
     def decode(self, ids: pa.Array) -> list[bytes]:
@@ -166,6 +165,12 @@ class _Codec:
         return decoded
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks: Broadcast) -> _Codec:
+    """The codec of a vocabulary, shared by all tasks that a worker runs."""
+    return _Codec(ranks.value)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode its ids again: doc_id, ids (array<int>), decoded (binary).
 
@@ -176,7 +181,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(shared.value)
+        codec = _codec(shared)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
@@ -199,7 +204,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(shared.value)
+        codec = _codec(shared)
         for batch in batches:
             texts = [x.decode("utf-8", "replace") for x in codec.decode(batch["ids"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
