@@ -28,6 +28,16 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def fitting_value(v: Column, path: str, kind: str) -> Column:
+    """The value at ``path`` as a bigint, double or string; NULL where its JSON type is another.
+
+    Numbers and texts are not converted into each other.
+    """
+    types = {"bigint": ["integer"], "double": ["integer", "fraction"], "string": ["string"]}[kind]
+    fits = json_type(F.try_variant_get(v, path, "variant")).isin(types)
+    return F.when(fits, F.try_variant_get(v, path, kind))
+
+
 def is_object(v: Column) -> Column:
     """True when a variant holds a JSON object (False for other values, NULL for SQL NULL)."""
     return F.when(v.isNotNull(), as_object(v).isNotNull())
@@ -64,6 +74,10 @@ def decode_stages(value: Column) -> list[dict[str, Column]]:
     doc = F.col("_doc")
     one_document = (F.try_variant_get(doc, "$[1]", "int") == 0) & \
         F.try_variant_get(doc, "$[2]", "variant").isNull()
+    # A body such as "{},0] x" closes the array itself.  With the 0 in front it has a third value.
+    closes_array = F.col("_text").rlike(r",[^{}\[\],:]*\]")
+    shifted = F.try_parse_json(F.concat(F.lit("[0,"), F.col("_text"), F.lit("]")))
+    one_document &= F.when(closes_array, F.try_variant_get(shifted, "$[2]", "variant").isNull()).otherwise(True)
     root_is_object = F.startswith(F.ltrim(F.col("_text"), F.lit(JSON_WS)), F.lit("{"))
     root = F.col("_root")
     wrapped = F.col("wrapped")

@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.functions.json import decode_body
+from changeyard.functions.json import decode_body, fitting_value
 from changeyard.functions.time import iso_utc_text, parse_iso_utc, utc_date
 from changeyard.schemas import TOPIC_PREFIX, TableSpec
 
@@ -116,7 +116,7 @@ def image_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     Absent fields and values that do not fit the declared type become NULL.
     """
     images = drop_empty_images(decoded).filter(F.col("table_name") == spec.name)
-    fields = [F.try_variant_get(F.col("after"), f"$.{c}", t).alias(c) for c, t in spec.landing]
+    fields = [fitting_value(F.col("after"), f"$.{c}", t).alias(c) for c, t in spec.landing]
     return images.select(*fields, log_position(images).alias("_lsn"),
                          F.col("timestamp").alias("_ts"), utc_date(F.col("timestamp")).alias("date"))
 
@@ -132,7 +132,7 @@ def all_image_rows(decoded: DataFrame, specs: list[TableSpec]) -> DataFrame:
     for spec in specs:
         columns.update(dict(spec.landing))
     images = drop_empty_images(decoded).filter(F.col("table_name").isin([s.name for s in specs]))
-    fields = [F.try_variant_get(F.col("after"), f"$.{c}", t).alias(c) for c, t in columns.items()]
+    fields = [fitting_value(F.col("after"), f"$.{c}", t).alias(c) for c, t in columns.items()]
     return images.select("table_name", *fields, log_position(images).alias("_lsn"),
                          F.col("timestamp").alias("_ts"), utc_date(F.col("timestamp")).alias("date"))
 

@@ -34,6 +34,8 @@ CASES = [
     (b"", "bad_json", False),
     (b'{"a":1} trailing', "bad_json", False),
     (b'{"a":1}{"b":2}', "bad_json", False),
+    (b'{"a":1},0] x', "bad_json", False),
+    (b'{"a":1}, "0" ] {', "bad_json", False),
     (b"[1]", "not_object", False),
     (b'"text"', "not_object", False),
     (b'{"payload":null}', "not_object", False),
@@ -112,3 +114,20 @@ def test_encode_round_trips(spark, small):
         F.try_variant_get("after", "$.balance", "decimal(18,2)").alias("balance"), "after_id")
     original = spark.read.parquet(f"{small}/bank_accounts.parquet").select("balance", F.col("id").alias("after_id"))
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_values_of_another_json_type_become_null(spark):
+    from changeyard.functions.json import fitting_value
+    body = '{"n": 5, "f": 12.5, "s": "12.5", "o": {}, "z": null}'
+    v = F.parse_json(F.lit(body))
+    picks = [("n", "bigint"), ("n", "double"), ("n", "string"), ("f", "bigint"), ("f", "double"), ("s", "double"),
+             ("s", "string"), ("o", "string"), ("z", "string"), ("gone", "bigint")]
+    row = spark.range(1).select(*[fitting_value(v, f"$.{c}", t).alias(f"{c}_{t}") for c, t in picks]).first()
+    assert tuple(row) == (5, 5.0, None, None, 12.5, None, "12.5", None, None, None)
+
+
+def test_arrays_inside_a_body_are_accepted(spark):
+    from changeyard.functions.json import decode_body
+    body = b'{"after":{"id":6,"tags":[1,0]}}'
+    row = decode_body(spark.createDataFrame([(body,)], "value binary")).select("reason", "after_id").first()
+    assert tuple(row) == (None, 6)
