@@ -28,9 +28,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Words of the texts encoded together, different words contracted by one query, and
 # encoded words that a worker remembers.
-RUN_WORDS = 600_000
-QUERY_WORDS = 60_000
-KNOWN_WORDS = 600_000
+RUN_WORDS = 400_000
+QUERY_WORDS = 30_000
+KNOWN_WORDS = 300_000
 
 # Words up to this many bytes contract one pair per step, which needs fewer joins;
 # longer ones contract all pairs of the lowest rank at once, which needs fewer steps.
