@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.llm.byte_bpe import encode_texts
+from changeyard.llm.common import materialize
 from changeyard.llm.exact_duplicates import exact_duplicates
 from changeyard.llm.jobs import ranks
 from changeyard.llm.mixing import mix_sources
@@ -23,6 +24,10 @@ from changeyard.sources.tables import read_table
 # The input is a stored table, which every scan splits and numbers alike.
 ROW = "_stage_row"
 
+# Whole texts are wide rows, so the encoder is handed few at a time.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ENCODED_TOGETHER = 1000
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
@@ -60,7 +65,12 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    encoded = encode_texts(docs, ranks(spark))
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(ENCODED_TOGETHER))
+    try:
+        encoded = materialize(encode_texts(docs, ranks(spark)), "tokens")
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
