@@ -20,8 +20,8 @@ from changeyard.llm.quality import quality_filter
 from changeyard.session import new_workspace
 from changeyard.sources.tables import read_table
 
-# Numbers the rows of a stage's input, since ids may be missing or repeated.
-# The input is a stored table, which every scan splits and numbers alike.
+# The number of each row, since ids may be missing or repeated.  The first stage
+# stores it with the rows: two scans of a table may split and so number it differently.
 ROW = "_stage_row"
 
 # Whole texts are wide rows, so the encoder is handed few at a time.
@@ -29,38 +29,34 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ENCODED_TOGETHER = 1000
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
-
-
 def _only(docs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The rows of ``docs`` whose number is in ``column`` of ``rows``."""
-    return _numbered(docs).join(rows.select(F.col(column).alias(ROW)), ROW, "left_semi").select(docs.columns)
+    return docs.join(rows.select(F.col(column).alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model of trusted text finds too surprising."""
-    rows = _numbered(docs)
+    """Number the documents and drop those that a model of trusted text finds too surprising."""
+    docs = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labels = rows.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
-    return _only(docs, quality_filter(rows, labels, id_col=ROW).filter("kept"), "doc_id")
+    labels = docs.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    return _only(docs, quality_filter(docs, labels, id_col=ROW).filter("kept"), "doc_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each group of equal texts."""
-    rows = _numbered(docs).withColumn("_id", F.struct("doc_id", ROW))
+    rows = docs.withColumn("_id", F.struct("doc_id", ROW))
     return _only(docs, exact_duplicates(rows, id_col="_id").filter("kept"), f"doc_id.{ROW}")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(_numbered(docs), id_col=ROW).filter("doc_id = component_id"), "doc_id")
+    return _only(docs, near_duplicates(docs, id_col=ROW).filter("doc_id = component_id"), "doc_id")
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in the order in which training should read them."""
-    places = mix_sources(_numbered(docs), id_col=ROW).select(F.col("doc_id").alias(ROW), "slot", "offset")
-    return _numbered(docs).join(places, ROW).orderBy("slot", "offset").select(docs.columns)
+    places = mix_sources(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "slot", "offset")
+    return docs.join(places, ROW).orderBy("slot", "offset").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
