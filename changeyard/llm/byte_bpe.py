@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import duckdb
@@ -21,6 +21,7 @@ import regex
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeyard.llm.common import pick
 
@@ -171,9 +172,11 @@ def _codec(ranks: Broadcast) -> _Codec:
     return _Codec(ranks.value)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Encode every text and decode its ids again: doc_id, ids (array<int>), decoded (binary).
 
+    The columns named in ``keep`` follow as they are.
     Special tokens have no meaning in texts.  Null and empty texts have no ids.
     Rows are encoded one by one, so repeated rows and ids need no care, and an
     empty table gives an empty result.
@@ -190,10 +193,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                 flat = np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(ends, pa.array(flat)),
-                     pa.array([text for _, text in coded], pa.binary())], ["doc_id", "ids", "decoded"])
+                     pa.array([text for _, text in coded], pa.binary()), *[part[name] for name in keep]],
+                    ["doc_id", "ids", "decoded", *keep])
 
-    rows = pick(docs, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>, decoded binary")
+    rows = pick(docs, doc_id=id_col, text=text_col, **{name: name for name in keep}).withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
+    schema = StructType.fromDDL("doc_id long, ids array<int>, decoded binary")
+    return rows.mapInArrow(encode, StructType(schema.fields + [rows.schema[name] for name in keep]))
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -24,6 +24,9 @@ from changeyard.sources.tables import read_table
 # stores it with the rows: two scans of a table may split and so number it differently.
 ROW = "_stage_row"
 
+# Volume that a source fills in each slot of the mixture.
+BLOCK = 1 << 20
+
 # Whole texts are wide rows, so the encoder is handed few at a time.
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ENCODED_TOGETHER = 1000
@@ -54,20 +57,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order in which training should read them."""
-    places = mix_sources(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "slot", "offset")
-    return docs.join(places, ROW).orderBy("slot", "offset").select(docs.columns)
+    """Give the documents their position in the order in which training should read them.
+
+    Files are not read back in the order written, so the position stays with the document.
+    """
+    position = F.col("slot") * BLOCK + F.col("offset") % BLOCK
+    places = mix_sources(docs, block_size=BLOCK, id_col=ROW).select(F.col("doc_id").alias(ROW), position.alias("position"))
+    return docs.drop("position").join(places, ROW).orderBy("position")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
+    """Token ids of every document, the text they decode to, and its source and position in the mixture."""
     usual = spark.conf.get(BATCH_SETTING)
     spark.conf.set(BATCH_SETTING, str(ENCODED_TOGETHER))
     try:
-        encoded = materialize(encode_texts(docs, ranks(spark)), "tokens")
+        encoded = materialize(encode_texts(docs, ranks(spark), keep=("source", "position")), "tokens")
     finally:
         spark.conf.set(BATCH_SETTING, usual)
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
+    return encoded.select("doc_id", "source", "position", F.size("ids").alias("n_tokens"), "ids",
+                          F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
@@ -80,7 +88,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each stage's result is stored."""
+    """Apply all stages to the documents of ``sf_dir``; each stage's result is stored.
+
+    Reading the result by ``position`` gives the mixture.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         path = new_workspace(spark, "corpus")
