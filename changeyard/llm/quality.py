@@ -1,28 +1,36 @@
 """A quality filter: perplexity under a Kneser-Ney model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over runs of four
-characters, trained on trusted text.  Characters fall into 64 classes, so
-the model has at most 64**4 entries however large the corpus is.  Its counts are
-grouped and joined by Spark; the finished model is sent to the tasks that score
-the texts.  A text is rejected when its perplexity exceeds nearly all trusted
-texts of its language.  Half of the trusted texts train the model and the other
-half, which the model has not seen, sets the thresholds.
+characters, trained on trusted text.  Every character counts as itself, so the
+model grows with the text, and it stays in tables that Spark joins.  Texts are
+scored in batches: a batch asks for each of its different runs once.  A text is
+rejected when its perplexity exceeds nearly all trusted texts of its language.
+Half of the trusted texts train the model and the other half, which the model
+has not seen, sets the thresholds.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.llm.common import bit_table, materialize, pick
-from changeyard.llm.shingles import text_runs
+from changeyard.llm.shingles import mix, text_runs
 
 ORDER = 4
-CLASSES = 64
+
+# Bits of a character's code point, and the number of code points.
+CHARACTER_BITS = 21
+CHARACTERS = 0x110000
+
+# Bytes of text that are scored together.
+BATCH_BYTES = 8 << 20
 
 # Share of trusted texts of a language that stays below its threshold.
 QUANTILE = 0.998
@@ -30,31 +38,13 @@ QUANTILE = 0.998
 TABLE_BITS = 22
 
 
-def _character_classes() -> np.ndarray:
-    """Class of each UTF-8 byte: letters by case, digits, common marks, and parts of other characters."""
-    classes = np.full(256, 63, np.uint8)
-    classes[ord("a"):ord("z") + 1] = np.arange(26)
-    classes[ord("A"):ord("Z") + 1] = np.arange(26, 52)
-    classes[ord("0"):ord("9") + 1] = 52
-    for i, mark in enumerate(b" \n.,"):
-        classes[mark] = 53 + i
-    classes[128:192] = 57 + np.arange(64) % 2
-    classes[192:256] = 59 + np.arange(64) % 2
-    classes[list(b"'\"-()?!:;")] = 61
-    return classes
-
-
-CHARACTER_CLASS = _character_classes()
-TEXT_EDGE = CHARACTER_CLASS[ord("\n")]
-
-
 def quality_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, id_col: str = "doc_id",
                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Score every text and decide whether it stays: one row per row of ``docs``.
 
     ``labels(doc_id, quality)`` names trusted texts with quality 1; a text with
     contradicting labels is not trusted.  Returns doc_id, lang, perplexity (per
-    UTF-8 byte), threshold and kept.  Null and empty texts have no perplexity
+    character), threshold and kept.  Null and empty texts have no perplexity
     and stay.  Rows without language form a language of their own; a language
     without trusted texts takes the threshold of all languages together.
     Without any trusted text everything stays.
@@ -94,39 +84,41 @@ def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 # Training
 
 
-def train_model(texts: DataFrame) -> DataFrame:
-    """Kneser-Ney probabilities of all runs that occur: (size, run, probability, backoff).
+def train_model(texts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Kneser-Ney probabilities for runs of 1, 2, ... ORDER characters.
 
-    A run is a number in base 64.  With ``backoff`` true the row holds the
-    weight that a context of ``size - 1`` characters gives to shorter runs.
+    A run is a ``context`` (its characters but the last, packed into a number)
+    and a last ``char``.  For each size there are two tables: ``p`` of each run
+    that occurs, and the ``weight`` that each context gives to shorter runs.
     """
-    counts = materialize(texts.mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")),
-                         "run-counts")
-    by_size = {ORDER: counts}
+    counts = texts.mapInArrow(_count_runs, "context long, char long, n long")
+    by_size = {ORDER: materialize(counts.groupBy("context", "char").agg(F.sum("n").alias("n")), "run-counts")}
     for size in range(ORDER - 1, 0, -1):
         # Shorter runs count the different characters seen before them.
-        by_size[size] = (by_size[size + 1].groupBy((F.col("run") % CLASSES ** size).alias("run"))
+        by_size[size] = (by_size[size + 1].groupBy(_last(size - 1).alias("context"), "char")
                          .agg(F.count(F.lit(1)).alias("n")))
-    lower = texts.sparkSession.range(1).select(F.lit(0).cast("long").alias("shorter"), F.lit(1 / CLASSES).alias("p"))
-    parts = []
+    model: list[tuple[DataFrame, DataFrame]] = []
     for size in range(1, ORDER + 1):
         runs = _discounted(by_size[size])
-        contexts = runs.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        suffix = F.col("run") % CLASSES ** (size - 1)
-        found = (runs.join(contexts, "context").withColumn("shorter", suffix).join(lower, "shorter")
-                 .select("run", ((F.col("n") - F.col("discount") + F.col("freed") * F.col("p")) / F.col("total")).alias("p")))
-        found = materialize(found, "run-probabilities")
-        parts.append(found.select(F.lit(size).alias("size"), "run", F.col("p").alias("probability"),
-                                  F.lit(False).alias("backoff")))
-        parts.append(contexts.select(F.lit(size).alias("size"), F.col("context").alias("run"),
-                                     (F.col("freed") / F.col("total")).alias("probability"), F.lit(True).alias("backoff")))
-        lower = found.withColumnRenamed("run", "shorter")
-    model = parts[0]
-    for part in parts[1:]:
-        model = model.union(part)
+        contexts = materialize(runs.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed")),
+                               "run-contexts")
+        runs = runs.join(contexts, "context")
+        if model:
+            lower = model[-1][0].withColumnRenamed("context", "shorter")
+            runs = runs.withColumn("shorter", _last(size - 2)).join(lower, ["shorter", "char"])
+        else:
+            runs = runs.withColumn("p", F.lit(1 / CHARACTERS))
+        p = (F.col("n") - F.col("discount") + F.col("freed") * F.col("p")) / F.col("total")
+        model.append((materialize(runs.select("context", "char", p.alias("p")), "run-probabilities"),
+                      contexts.select("context", (F.col("freed") / F.col("total")).alias("weight"))))
     return model
 
 
+def _last(characters: int) -> Column:
+    """The last characters of each context."""
+    return F.col("context").bitwiseAND(F.lit((1 << CHARACTER_BITS * characters) - 1))
+
+
 def _discounted(runs: DataFrame) -> DataFrame:
     """Add each run's context and its discount, which depends on its count."""
     n1, n2, n3, n4 = (max(1, x or 0) for x in runs.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
@@ -134,64 +126,112 @@ def _discounted(runs: DataFrame) -> DataFrame:
     one, two, more = (max(0.05, i - (i + 1) * share * after / here)
                       for i, here, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
     discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    return runs.select("run", "n", F.floor(F.col("run") / CLASSES).alias("context"), discount.alias("discount"))
+    return runs.select("context", "char", "n", discount.alias("discount"))
+
 
+def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The run that ends at each character, as context and character, and where texts start among them.
 
-def _runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The run of ORDER characters that ends at each byte; a text begins after line ends."""
-    classes = CHARACTER_CLASS[data].astype(np.int32)
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    runs = classes.copy()
+    A text begins after line ends.
+    """
+    lead = (data & 0xC0) != 0x80
+    at = np.flatnonzero(lead)
+    first = data[at].astype(np.int64)
+    chars = first.copy()
+    for length, least, end in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0x100)):
+        wide = np.flatnonzero((first >= least) & (first < end))
+        code = first[wide] & 0x7F >> length
+        for i in range(1, length):
+            code = code << 6 | data[np.minimum(at[wide] + i, len(data) - 1)] & 0x3F
+        chars[wide] = code
+    starts = np.searchsorted(at, starts)
+    place = np.arange(len(chars)) - np.repeat(starts[:-1], np.diff(starts))
+    context = np.zeros(len(chars), np.int64)
     for back in range(1, ORDER):
-        earlier = np.full(len(data), TEXT_EDGE, np.int32)
-        earlier[back:] = np.where(place[back:] >= back, classes[:-back] if back < len(data) else 0, TEXT_EDGE)
-        runs += earlier * CLASSES ** back
-    return runs
+        earlier = np.full(len(chars), ord("\n"), np.int64)
+        earlier[back:] = np.where(place[back:] >= back, chars[:-back], ord("\n"))
+        context |= earlier << CHARACTER_BITS * (back - 1)
+    return context, chars, starts
+
+
+def _keys(context: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """One 64-bit key per run."""
+    return mix(mix(context.view(np.uint64)) + chars.view(np.uint64))
+
+
+def _different_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, character and count of each different run in ``texts``."""
+    parts = [(np.zeros(0, np.int64),) * 3]
+    for _, _, data, starts in text_runs(texts):
+        context, chars, _ = _runs(data, starts)
+        _, at, n = np.unique(_keys(context, chars), return_index=True, return_counts=True)
+        parts.append((context[at], chars[at], n))
+    context, chars, n = map(np.concatenate, zip(*parts))
+    _, at, of = np.unique(_keys(context, chars), return_index=True, return_inverse=True)
+    return context[at], chars[at], np.bincount(of, n, len(at)).astype(np.int64)
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of all runs of a batch."""
     for batch in batches:
-        found = [np.zeros(0, np.int32)]
-        for _, _, data, starts in text_runs(batch["text"]):
-            found.append(_runs(data, starts))
-        runs, counts = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"run": pa.array(runs.astype(np.int64)), "n": pa.array(counts)})
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _different_runs(batch["text"])], ["context", "char", "n"])
 
 
 # Scoring
 
 
-def _surprise(sizes: np.ndarray, runs: np.ndarray, values: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Negative log2 probability of every possible run of ORDER characters."""
-    table = np.full(1, 1 / CLASSES, np.float32)
-    for size in range(1, ORDER + 1):
-        weights = np.ones(CLASSES ** (size - 1), np.float32)
-        use = (sizes == size) & backoff
-        weights[runs[use]] = values[use]
-        shorter = np.broadcast_to(table, CLASSES) if size == 1 else np.tile(table, CLASSES)
-        table = np.repeat(weights, CLASSES) * shorter
-        use = (sizes == size) & ~backoff
-        table[runs[use]] = values[use]
-    return -np.log2(table, out=table)
+def _batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the texts by the batch in which they are scored."""
+    for rows in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        yield rows.append_column("batch", pa.array(size // BATCH_BYTES + secrets.randbits(62)))
 
 
-def _score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Perplexity of every text: doc_id, lang, perplexity."""
-    rows = model.toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(
-        np.asarray(rows[c].combine_chunks().to_numpy(zero_copy_only=False)).astype(kind) for c, kind in
-        (("size", np.int8), ("run", np.int32), ("probability", np.float32), ("backoff", bool))))
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different runs of each batch of texts."""
+    for rows in batches:
+        number = np.asarray(rows["batch"])
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                context, chars, _ = _different_runs(rows["text"].slice(start, end - start))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(chars), number[start])), pa.array(context), pa.array(chars)],
+                    ["batch", "context", "char"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surprise = _surprise(*shared.value)
-        for batch in batches:
-            mean = np.full(batch.num_rows, np.nan)
-            for row, end, data, starts in text_runs(batch["text"]):
-                total = np.concatenate([[0], np.cumsum(surprise[_runs(data, starts)], dtype=np.float64)])
-                lengths = np.diff(starts)
-                mean[row:end] = np.where(lengths > 0, (total[starts[1:]] - total[starts[:-1]]) / np.maximum(lengths, 1), np.nan)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(2 ** mean, from_pandas=True)],
-                                             ["doc_id", "lang", "perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(score, "doc_id long, lang string, perplexity double")
+
+def _surprise(runs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Negative log2 probability of each of the different ``runs``: context, char, bits."""
+    runs = runs.withColumn("p", F.lit(1 / CHARACTERS))
+    for size, (found, weights) in enumerate(model, 1):
+        found = found.select(F.col("context").alias("shorter"), "char", F.col("p").alias("known"))
+        weights = weights.withColumnRenamed("context", "shorter")
+        runs = (runs.withColumn("shorter", _last(size - 1)).join(found, ["shorter", "char"], "left")
+                .join(weights, "shorter", "left")
+                .select("context", "char", F.coalesce("known", F.coalesce("weight", F.lit(1.0)) * F.col("p")).alias("p")))
+    return runs.select("context", "char", (-F.log2("p")).cast("float").alias("bits"))
+
+
+def _score(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Perplexity of every text: doc_id, lang, perplexity."""
+    texts = materialize(docs.select("doc_id", "lang", "text").mapInArrow(
+        _batched, "doc_id long, lang string, text string, batch long"), "text-batches")
+    wanted = materialize(texts.select("batch", "text").mapInArrow(_wanted, "batch long, context long, char long"),
+                         "wanted-runs")
+    known = wanted.join(_surprise(wanted.select("context", "char").distinct(), model), ["context", "char"])
+
+    def score(rows: pa.Table, runs: pa.Table) -> pa.Table:
+        keys = _keys(runs["context"].to_numpy(), runs["char"].to_numpy())
+        order = np.argsort(keys)
+        keys, bits = keys[order], runs["bits"].to_numpy()[order]
+        mean = np.full(rows.num_rows, np.nan)
+        for row, end, data, starts in text_runs(rows["text"]):
+            context, chars, starts = _runs(data, starts)
+            found = bits[np.searchsorted(keys, _keys(context, chars))]
+            total = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
+            lengths = np.diff(starts)
+            mean[row:end] = np.where(lengths > 0, (total[starts[1:]] - total[starts[:-1]]) / np.maximum(lengths, 1), np.nan)
+        return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], "perplexity": pa.array(2 ** mean, from_pandas=True)})
+
+    return texts.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(
+        score, "doc_id long, lang string, perplexity double")

@@ -93,3 +93,15 @@ def test_quality_filter_on_held_out_labels(spark, data_root):
     good, poor = (found.filter(F.col("quality") == q).agg(F.avg(F.col("kept").cast("int"))).first()[0] for q in (1, 0))
     assert good > 0.95 and poor < 0.4
     assert quality_filter(docs, labels.limit(0)).filter("not kept").count() == 0
+
+
+def test_quality_filter_tells_characters_of_any_script_apart(spark):
+    """Made-up texts of a few Cyrillic and Chinese words, and the same with every character replaced by one nearby."""
+    random = np.random.default_rng(3)
+    words = {"ru": "мама мыла раму утром белый снег лежит тихо".split(), "zh": "今天 天气 很好 我们 一起 出去 散步 吧".split()}
+    rows = [(i, " ".join(random.choice(words[lang], 60)), lang) for i, lang in enumerate(["ru", "zh"] * 150)]
+    poor = [(1000 + i, "".join(c if c == " " else chr(ord(c) ^ 2) for c in text), lang) for i, text, lang in rows[:40]]
+    docs = spark.createDataFrame(rows + poor, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in rows], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_filter(docs, labels).filter("kept").collect()}
+    assert not any(i in kept for i, _, _ in poor) and len(kept) > 290
