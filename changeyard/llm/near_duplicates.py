@@ -226,7 +226,8 @@ def _segments(docs: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
 
     Signatures travel packed, one row per batch and part, and are grouped part
     by part.  Segments of frequent shingles can be shared by any number of
-    texts; they are dealt by text instead and grouped by Spark.
+    texts; they are dealt by text and batch instead and grouped by Spark.  A
+    batch indexes equal sets once, so copies of a text never fill one part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
@@ -234,10 +235,18 @@ def _segments(docs: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
         known = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             part, signature, owner = [], [], []
+            seen, salt = np.zeros(0, np.int64), None
             for _, hashes, counts in shingle_sets(batch["text"]):
                 keys = _set_keys(hashes, counts)
+                new = np.zeros(len(keys), bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                new &= ~np.isin(keys, seen)
+                hashes, counts, keys = hashes[np.repeat(new, counts)], counts[new], keys[new]
+                seen = np.concatenate([seen, keys])
+                if salt is None:
+                    salt = np.bitwise_xor.reduce(mix(keys.view(np.uint64) + np.uint64(batch.num_rows)))
                 for tier, found, of in _index(hashes, counts, known):
-                    by = keys[of].view(np.uint64) if tier else found
+                    by = mix(keys[of].view(np.uint64) ^ salt) if tier else found
                     at = (by % np.uint64(parts)).astype(np.int64)
                     part.append(-1 - at if tier else at)
                     signature.append(found)

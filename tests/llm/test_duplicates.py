@@ -2,7 +2,9 @@ import collections
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeyard.llm import near_duplicates as near_duplicates_module
 from changeyard.llm.exact_duplicates import exact_duplicates
 from changeyard.llm.near_duplicates import near_duplicates
 
@@ -73,3 +75,17 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
     assert exact_duplicates(empty).count() == 0
+
+
+def test_copies_of_a_text_do_not_fill_one_group(spark, monkeypatch):
+    """Made-up texts: each group gets the signatures of a few copies at most."""
+    whole = near_duplicates_module._shared_segments
+
+    def small_groups(table):
+        assert sum(len(x.as_py()) for x in table["signatures"]) < 100_000
+        return whole(table)
+
+    monkeypatch.setattr(near_duplicates_module, "_shared_segments", small_groups)
+    text = " ".join(f"word{i}" for i in range(200))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert near_duplicates(docs).filter("component_id = 0").count() == 3000
