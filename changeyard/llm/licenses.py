@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.llm.common import pick
-from changeyard.llm.shingles import mix, shingle_runs
+from changeyard.llm.shingles import WORDS, mix, shingle_runs
 
 BANDS, ROWS = 16, 2
 CONTAINMENT = 0.75
@@ -27,6 +27,11 @@ WINDOWS = (1, 4, 16)
 
 # Short notices and the core passages of common licenses.
 TEMPLATES = {
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+    ),
+    "All rights reserved": ("All rights reserved.", "All rights reserved"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -39,16 +44,34 @@ TEMPLATES = {
     ),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "GPL-2.0": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.1": (
+        "the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -61,25 +84,32 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
 
     ``notice`` numbers the license's templates from 0, ``containment`` is the
     share of its distinct five-word shingles found in the text, and ``position``
-    is the word where the first of them starts.  Texts without a notice, and
+    is the word where the first of them starts.  A template of fewer words is one
+    shingle of its own length.  Texts without a notice, and
     null or empty texts, give no row; repeated rows are scanned each.  The
     templates are a short list that every task holds.
     """
-    known = [(name, i, *_template(text)) for name, texts in templates.items() for i, text in enumerate(texts)]
+    known: dict[int, list[tuple]] = {}
+    for name, texts in templates.items():
+        for i, text in enumerate(texts):
+            (_, _, words), = shingle_runs(pa.array([text]), 1)
+            length = min(WORDS, max(1, int(words[0])))
+            known.setdefault(length, []).append((name, i, *_template(text, length)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index([(windows, size) for _, _, _, windows, size in known])
+        indexes = {length: _Index([(windows, size) for _, _, _, windows, size in own]) for length, own in known.items()}
         for batch in batches:
             rows = []
-            for first, hashes, counts in shingle_runs(batch["text"]):
-                starts = np.cumsum(counts) - counts
-                for doc, number in index.candidates(hashes, starts):
-                    name, notice, shingles, _, _ = known[number]
-                    own = hashes[starts[doc]:starts[doc] + counts[doc]]
-                    found = np.isin(own, shingles)
-                    share = len(np.unique(own[found])) / len(shingles)
-                    if share >= containment:
-                        rows.append((first + doc, name, notice, share, int(np.argmax(found))))
+            for length, index in indexes.items():
+                for first, hashes, counts in shingle_runs(batch["text"], length):
+                    starts = np.cumsum(counts) - counts
+                    for doc, number in index.candidates(hashes, starts):
+                        name, notice, shingles, _, _ = known[length][number]
+                        own = hashes[starts[doc]:starts[doc] + counts[doc]]
+                        found = np.isin(own, shingles)
+                        share = len(np.unique(own[found])) / len(shingles)
+                        if share >= containment:
+                            rows.append((first + doc, name, notice, share, int(np.argmax(found))))
             at, *values = zip(*rows) if rows else ((),) * 5
             kinds = (pa.string(), pa.int32(), pa.float64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -90,9 +120,9 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     return rows.mapInArrow(scan, "doc_id long, license string, notice int, containment double, position long")
 
 
-def _template(text: str) -> tuple[np.ndarray, np.ndarray, int]:
+def _template(text: str, length: int) -> tuple[np.ndarray, np.ndarray, int]:
     """A template's distinct shingles, the band keys of all its windows, and their size."""
-    (_, hashes, _), = shingle_runs(pa.array([text]))
+    (_, hashes, _), = shingle_runs(pa.array([text]), length)
     size = max(w for w in WINDOWS if w + w // 4 <= max(len(hashes), 1))
     return np.unique(hashes), np.stack(list(_band_keys(hashes, {size})[size])), size
 

@@ -105,3 +105,13 @@ def test_quality_filter_tells_characters_of_any_script_apart(spark):
     labels = spark.createDataFrame([(i, 1) for i, _, _ in rows], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_filter(docs, labels).filter("kept").collect()}
     assert not any(i in kept for i, _, _ in poor) and len(kept) > 290
+
+
+def test_short_notices_and_licenses_of_one_family(spark):
+    """Made-up documents with a notice of three words, and with the usual header of a license much like another."""
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation, either version 3 of the License")
+    rows = [(1, "Some text before it.\nAll rights reserved."), (2, header.format("General")), (3, header.format("Lesser General")),
+            (4, header.format("Affero General")), (5, "All rights are reserved.")]
+    found = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(1, "All rights reserved"), (2, "GPL-3.0"), (3, "LGPL-3.0"), (4, "AGPL-3.0")}
