@@ -13,9 +13,9 @@ union.  The join finds every such pair without comparing all pairs:
    others indexes its full set as well, in a second index of such texts only,
    and there its empty segments too if it still has too few.
 4. Pairs that meet in a segment are dropped if their sizes or parity sketches
-   rule out a link, and verified on their full sets otherwise.  First the texts
-   of a segment are held against one of them, a few times over; then only texts
-   that are not connected yet are compared with each other.
+   rule out a link, and verified on their full sets otherwise.  Sets are dealt
+   into blocks, and the pairs of two blocks are verified together, so a set
+   travels once for each block that it meets and not for each pair.
 
 Texts with equal sets are handled as one from the start.
 """
@@ -44,7 +44,8 @@ TABLE_BITS = 22
 # Signatures grouped in one task at a time.
 PART_SIGNATURES = 1_000_000
 
-HUB_TURNS = 3
+# Sets in one block of the verification.
+BLOCK_SETS = 4000
 
 SEGMENTS_PER_SHINGLE = 2.2
 LEAST_SEGMENTS = 16
@@ -62,7 +63,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns doc_id, n_shingles (size of the text's set of distinct shingles),
     component_id (the smallest doc_id reachable over links) and n_links (how
-    many other distinct sets were found linked while connecting the group).
+    many other distinct sets the text's set is linked with).
     Null, empty and blank texts have size 0 and stay alone.  A row without id
     takes part and gets the component of its group, null if nothing there has
     an id.  An empty table gives an empty result.
@@ -79,13 +80,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts.select(F.col("key").alias("owner"), "size", "parity", "wide")
         .join(members.select("owner").distinct(), "owner", "left_semi").dropDuplicates(["owner"]), "sketches")
 
-    links = roots = None
-    for turn in range(HUB_TURNS):
-        found = _verified(_possible(_hub_pairs(members, roots, turn), sketches), docs)
-        links = found if links is None else materialize(links.union(found).distinct(), "near-links")
-        roots = connected_components(links)
-    rest = _unconnected_pairs(members, sketches, roots)
-    links = materialize(links.union(_verified(rest, docs)).distinct(), "near-links")
+    links = _verified(_possible_pairs(members, sketches), docs)
     return _label(texts, links)
 
 
@@ -337,20 +332,35 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share at least 3/4 of their union."""
     pairs = materialize(pairs, "near-pairs")
-    wanted = pairs.select(F.col("a").alias("owner")).union(pairs.select(F.col("b").alias("owner"))).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct()
     sets = materialize(_full_sets(docs, wanted), "shingle-sets")
-    one = sets.select(F.col("owner").alias("a"), F.col("shingles").alias("one"))
-    two = sets.select(F.col("owner").alias("b"), F.col("shingles").alias("two"))
-    both = F.size(F.array_intersect("one", "two")).cast("long")
-    linked = 100 * both >= 75 * (F.size("one") + F.size("two") - both)
-    return materialize(pairs.join(one, "a").join(two, "b").filter(linked).select("a", "b"), "near-links")
-
-
-def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and sketches do not rule out."""
-    one, two = sketches.alias("one"), sketches.alias("two")
-    return (pairs.join(one, F.col("a") == F.col("one.owner")).join(two, F.col("b") == F.col("two.owner"))
-            .filter(_may_link()).select("a", "b"))
+    blocks = F.lit(1 + sets.count() // BLOCK_SETS)
+    pairs = pairs.withColumn("x", F.pmod("a", blocks)).withColumn("y", F.pmod("b", blocks))
+    needed = pairs.select(F.col("x").alias("one"), F.col("y").alias("two"), F.explode(F.array("a", "b")).alias("owner")).distinct()
+    met = needed.join(sets, "owner")
+    return materialize(pairs.groupBy("x", "y").cogroup(met.groupBy("one", "two")).applyInArrow(_linked, "a long, b long"),
+                       "near-links")
+
+
+def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The linked ones among ``pairs``, whose sets are all in ``sets``."""
+    owners = sets["owner"].to_numpy()
+    shingles = sets["shingles"].combine_chunks()
+    flat, sizes = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    order = np.argsort(owners)
+    a, b = (order[np.searchsorted(owners, pairs[c].to_numpy(), sorter=order)] for c in ("a", "b"))
+    by_a = np.argsort(a, kind="stable")
+    cuts = np.flatnonzero(np.diff(a[by_a], prepend=-1)).tolist()
+    linked = np.zeros(len(a), bool)
+    for start, end in zip(cuts, [*cuts[1:], len(a)]):
+        one = a[by_a[start]]
+        own = np.sort(flat[starts[one]:starts[one] + sizes[one]])
+        for at in by_a[start:end].tolist():
+            other = flat[starts[b[at]]:starts[b[at]] + sizes[b[at]]]
+            both = np.count_nonzero(own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other)
+            linked[at] = 100 * both >= 75 * (len(own) + len(other) - both)
+    return pairs.select(["a", "b"]).filter(pa.array(linked))
 
 
 def _may_link() -> Column:
@@ -364,32 +374,14 @@ def _may_link() -> Column:
             & (7 * apart <= sizes) & F.coalesce(7 * wide <= sizes, F.lit(True)))
 
 
-def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets with texts of several components: bucket, owner, root."""
-    labelled = (members.join(roots.withColumnRenamed("node", "owner"), "owner", "left")
-                .withColumn("root", F.coalesce("root", "owner")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-             .filter("x <> y").select("bucket"))
-    return labelled.join(mixed, "bucket", "left_semi")
-
-
-def _hub_pairs(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """One text of each bucket, another one each turn, with all others not connected to it yet."""
-    members = members.withColumn("root", F.col("owner")) if roots is None else _mixed_buckets(members, roots)
-    first = F.min_by(F.struct("owner", "root"), F.xxhash64("owner", F.lit(turn)))
-    hubs = members.groupBy("bucket").agg(first.alias("hub"))
-    return (members.join(hubs, "bucket").filter(F.col("root") != F.col("hub.root"))
-            .select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct())
-
-
-def _unconnected_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a segment, belong to different components and may be linked."""
-    mixed = _mixed_buckets(members, roots).withColumn("short", F.hash("bucket"))
-    shared = mixed.groupBy("owner").agg(F.collect_set("short").alias("buckets"))
-    mixed = mixed.join(sketches.join(shared, "owner"), "owner")
-    one, two = mixed.alias("one"), mixed.alias("two")
+def _possible_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a segment and that sizes and sketches do not rule out."""
+    members = members.withColumn("short", F.hash("bucket"))
+    shared = members.groupBy("owner").agg(F.collect_set("short").alias("buckets"))
+    members = members.join(sketches.join(shared, "owner"), "owner")
+    one, two = members.alias("one"), members.alias("two")
     # Texts can meet in many buckets; only the first of these gives the pair.
     first = F.col("one.short") == F.array_min(F.array_intersect("one.buckets", "two.buckets"))
-    wanted = (F.col("one.owner") < F.col("two.owner")) & (F.col("one.root") != F.col("two.root")) & _may_link() & first
+    wanted = (F.col("one.owner") < F.col("two.owner")) & _may_link() & first
     return (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & wanted)
             .select(F.col("one.owner").alias("a"), F.col("two.owner").alias("b")).distinct())

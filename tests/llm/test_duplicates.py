@@ -89,3 +89,14 @@ def test_copies_of_a_text_do_not_fill_one_group(spark, monkeypatch):
     text = " ".join(f"word{i}" for i in range(200))
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
     assert near_duplicates(docs).filter("component_id = 0").count() == 3000
+
+
+def test_every_link_is_counted(spark):
+    """Made-up texts: groups of near copies in which nearly all are linked with each other, one text twice."""
+    texts = [" ".join(f"edit{n}" if i == n * 9 else f"g{group}w{i}" for i in range(150)) for group in range(3) for n in range(12)]
+    rows = list(enumerate([*texts, texts[0]]))
+    sets = {shingles(t) for t in texts}
+    links = {a: sum(a != b and 100 * len(a & b) >= 75 * len(a | b) for b in sets) for a in sets}
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == {i: links[shingles(t)] for i, t in rows}
+    assert min(links.values()) == 11
