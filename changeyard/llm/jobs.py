@@ -17,6 +17,7 @@ from changeyard.llm.mixing import mix_sources
 from changeyard.llm.near_duplicates import near_duplicates
 from changeyard.llm.quality import quality_filter
 from changeyard.llm.sharding import shard_documents
+from changeyard.llm.word_model import score_texts, train_word_model
 from changeyard.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -74,6 +75,15 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality_filter(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
 
 
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a word model trained on six sevenths of them."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = train_word_model(docs.filter(~held_out))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def document_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
     return byte_bpe.token_digests(byte_bpe.encode_texts(read_table(spark, base, "documents"), ranks(spark, tokenizers)))
