@@ -20,6 +20,7 @@ move once, as packed counts, and the model is never gathered in one place.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,10 +38,10 @@ from changeyard.llm.shingles import mix, text_runs
 STRENGTH = 1000
 
 # Tokens that are counted together before they move, and the most texts they may come from.
-RUN_TOKENS, RUN_TEXTS = 3 << 20, 1 << 16
+RUN_TOKENS, RUN_TEXTS = 3 << 19, 1 << 16
 
 # Training tokens for one trie.
-TRIE_TOKENS = 6 << 20
+TRIE_TOKENS = 4 << 20
 
 # Words that make up more than this share of a trie's tokens are dealt over all tries by the word in front.
 SPREAD = 1 / 16
@@ -53,11 +54,12 @@ FRONT_BITS, CODE_BITS = 40, 32
 
 PIECE = 4 << 20
 
-RUNS = ("trie int, words binary, sizes binary, fronts binary, counts binary, texts binary, ids array<long>, "
-        "digests array<long>")
+RUNS = ("run long, trie int, words binary, sizes binary, fronts binary, counts binary, texts binary, ids array<long>, "
+        "lengths binary")
 TRIES = ("trie int, words binary, words_upper binary, counts binary, pointers binary, pointers_upper binary, "
          "entries binary, entries_upper binary, values binary, step double")
-SUMS = "doc_id long, digest long, ends long, n_tokens long, n_known long, base double, score double"
+SUMS = "run long, seen long, texts binary, known binary, base binary, score binary, ids array<long>, lengths binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass
@@ -91,8 +93,7 @@ def train_word_model(texts: DataFrame, text_col: str = "text") -> WordModel:
     def build(number: tuple, runs: pa.Table) -> pa.Table:
         return _build(number[0].as_py(), runs, model.spread, model.spread_counts, n_tokens + n_words + 1)
 
-    packed = texts.select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("digest"), "text").mapInArrow(
-        _packer(model, with_texts=False), RUNS)
+    packed = texts.select(F.lit(None).cast("long").alias("doc_id"), "text").mapInArrow(_packer(model, with_texts=False), RUNS)
     model.tries = materialize(packed.groupBy("trie").applyInArrow(build, TRIES), "word-tries")
     return model
 
@@ -103,22 +104,23 @@ def score_texts(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_
     ``n_known`` counts tokens that occur in the training texts.  ``base_score``
     is the score by single words alone.  Null and empty texts consist of the end
     token.  There is one row per row of ``docs``, repeated ones included.
+
+    Tries answer for whole runs of texts.  A task that is repeated after a loss
+    must therefore read its rows in the same order, as it does from a table;
+    otherwise this raises an error.
     """
-    docs = pick(docs, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    docs = pick(docs, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), "text")
     total, spread, spread_counts = model.n_tokens + model.n_words + 1, model.spread, model.spread_counts
 
     def score(tries: pa.Table, runs: pa.Table) -> pa.Table:
         return _score(tries, runs, spread, spread_counts, total)
 
+    def merge(parts: pa.Table) -> pa.Table:
+        return _merge(parts, total)
+
     packed = docs.mapInArrow(_packer(model, with_texts=True), RUNS)
-    sums = model.tries.groupBy("trie").cogroup(packed.groupBy("trie")).applyInArrow(score, SUMS).groupBy("doc_id", "digest")
-    sums = sums.agg(*[F.sum(c).alias(c) for c in ("ends", "n_tokens", "n_known", "base", "score")])
-    # Equal rows were added up; each has one end token.
-    each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "ends")))
-    n_tokens = F.expr("n_tokens div ends")
-    return each.select("doc_id", n_tokens.alias("n_tokens"), F.expr("n_known div ends").alias("n_known"),
-                       (F.col("base") / F.col("ends") - n_tokens * float(np.log10(total))).alias("base_score"),
-                       (F.col("score") / F.col("ends")).alias("score"))
+    parts = model.tries.groupBy("trie").cogroup(packed.groupBy("trie")).applyInArrow(score, SUMS)
+    return parts.groupBy("run").applyInArrow(merge, SCORES)
 
 
 # Counting
@@ -172,6 +174,11 @@ def _packer(model: WordModel, with_texts: bool):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, sizes, rows in _token_runs(batches):
             fronts = mix(np.concatenate([[END], tokens[:-1]])) >> np.uint64(64 - FRONT_BITS)
+            # The number of a run follows from its content, so that a repeated task sends the same.
+            ids = pa.chunked_array([r["doc_id"] for r in rows]).combine_chunks()
+            known = hashlib.blake2b(np.asarray(ids.fill_null(0)).tobytes(), digest_size=8)
+            known.update(tokens.tobytes())
+            head = [int.from_bytes(known.digest(), "little", signed=True)]
             words, word = np.unique(tokens, return_inverse=True)
             keys = word.astype(np.uint64) << np.uint64(FRONT_BITS) | fronts
             if with_texts:
@@ -188,31 +195,29 @@ def _packer(model: WordModel, with_texts: bool):
             order = np.argsort(trie, kind="stable")
             if with_texts:
                 texts = texts[np.argsort(np.repeat(trie, counts), kind="stable")]
-                ids, digests = (pa.chunked_array([r[c] for r in rows]).combine_chunks() for c in ("doc_id", "digest"))
             trie, word, fronts, counts = trie[order], word[order], fronts[order], counts[order]
             cuts = np.flatnonzero(np.append(True, trie[1:] != trie[:-1])).tolist() + [len(trie)]
             ends = np.append(0, np.cumsum(counts))
             for a, b in zip(cuts, cuts[1:]):
                 starts = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
-                row = [int(trie[a]), words[word[a:b][starts]].tobytes(), np.diff(np.append(starts, b - a)).astype("<u4").tobytes(),
+                row = [*head, int(trie[a]), words[word[a:b][starts]].tobytes(), np.diff(np.append(starts, b - a)).astype("<u4").tobytes(),
                        fronts[a:b].view(np.uint8).reshape(-1, 8)[:, :FRONT_BITS // 8].tobytes(), counts[a:b].astype("<u4").tobytes()]
-                if with_texts:
-                    used, of = np.unique(texts[ends[a]:ends[b]], return_inverse=True)
-                    row += [of.astype("<u2").tobytes(), ids.take(pa.array(used)), digests.take(pa.array(used))]
-                else:
-                    row += [b"", [], []]
+                # One part of each run tells which texts it is about.
+                told = with_texts and a == 0
+                row += [texts[ends[a]:ends[b]].tobytes() if with_texts else b"", ids if told else None,
+                        sizes.astype("<u4").tobytes() if told else None]
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, RUN_TYPES)], RUN_NAMES)
 
     return packed
 
 
-RUN_NAMES = ["trie", "words", "sizes", "fronts", "counts", "texts", "ids", "digests"]
-RUN_TYPES = [pa.int32(), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
+RUN_NAMES = ["run", "trie", "words", "sizes", "fronts", "counts", "texts", "ids", "lengths"]
+RUN_TYPES = [pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64()), pa.binary()]
 
 
 def _unpack(runs: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, pairs per word, words in front, counts, and the text of each occurrence."""
-    words, sizes, fronts, counts, texts = (runs[c][row].as_buffer() for c in RUN_NAMES[1:6])
+    words, sizes, fronts, counts, texts = (runs[c][row].as_buffer() for c in RUN_NAMES[2:7])
     narrow = np.frombuffer(fronts, np.uint8).reshape(-1, FRONT_BITS // 8)
     wide = np.zeros((len(narrow), 8), np.uint8)
     wide[:, :narrow.shape[1]] = narrow
@@ -263,7 +268,7 @@ def _score(tries: pa.Table, runs: pa.Table, spread: np.ndarray, spread_counts: n
     """What the words of one trie add to each text."""
     buffers = {c: tries[c][0].as_buffer() for c in tries.column_names[1:9]} if tries.num_rows else None
     if buffers:
-        known, entries = Monotone(buffers["words"], buffers["words_upper"]), Monotone(buffers["entries"], buffers["entries_upper"])
+        vocabulary, entries = Monotone(buffers["words"], buffers["words_upper"]), Monotone(buffers["entries"], buffers["entries_upper"])
         pointers = Monotone(buffers["pointers"], buffers["pointers_upper"]).values().astype(np.int64)
         stored, values = np.frombuffer(buffers["counts"], np.int64), np.frombuffer(buffers["values"], np.uint8)
         step = tries["step"][0].as_py()
@@ -272,7 +277,7 @@ def _score(tries: pa.Table, runs: pa.Table, spread: np.ndarray, spread_counts: n
         words, sizes, fronts, counts, texts = _unpack(runs, row)
         single = np.zeros(len(words), np.int64)
         if buffers:
-            at, found = known.successors(words)
+            at, found = vocabulary.successors(words)
             single[found] = stored[at[found]]
         single = _spread_counts(words, single, spread, spread_counts)
         parts = np.repeat(np.log10(STRENGTH * (single + 1) / total), sizes)
@@ -284,14 +289,34 @@ def _score(tries: pa.Table, runs: pa.Table, spread: np.ndarray, spread_counts: n
             place, equal = entries.successors(_codes(fronts[pair], start, size))
             parts[pair[equal]] = values[place[equal]] * step
         parts -= np.repeat(np.log10(single + STRENGTH), sizes)
-        n = len(runs["ids"][row])
-        add = lambda x: np.bincount(texts, np.repeat(x, counts), n)
-        whole = lambda x: pa.array(np.rint(add(np.repeat(x, sizes))).astype(np.int64))
-        out.append(pa.Table.from_arrays([
-            runs["ids"][row].values, runs["digests"][row].values, whole(words == END), pa.array(np.bincount(texts, minlength=n)),
-            whole(single > 0), pa.array(add(np.repeat(np.log10(single + 1), sizes))), pa.array(add(parts))], names=SUM_NAMES))
-    return pa.concat_tables(out) if out else pa.Table.from_arrays(
-        [pa.array([], t) for t in [pa.int64()] * 5 + [pa.float64()] * 2], names=SUM_NAMES)
+        used, text = np.unique(texts, return_inverse=True)
+        known, base, score = (np.bincount(text, np.repeat(x, counts)) for x in (
+            np.repeat(single > 0, sizes), np.repeat(np.log10(single + 1), sizes), parts))
+        out.append([runs["run"][row], len(texts), used.tobytes(), known.astype("<u4").tobytes(), base.tobytes(),
+                    score.astype("<f4").tobytes(), runs["ids"][row], runs["lengths"][row]])
+    return pa.Table.from_arrays([pa.array([r if not isinstance(r, pa.Scalar) else r.as_py() for r in c], t)
+                                 for c, t in zip(zip(*out) if out else [[]] * 8, SUM_TYPES)], names=SUM_NAMES)
 
 
 SUM_NAMES = [f.split()[0] for f in SUMS.split(", ")]
+SUM_TYPES = [pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.list_(pa.int64()), pa.binary()]
+
+
+def _merge(parts: pa.Table, total: int) -> pa.Table:
+    """Scores of the texts of one run from what all tries added."""
+    told = np.flatnonzero(np.asarray(parts["lengths"].is_valid())).tolist()
+    lengths = np.frombuffer(parts["lengths"][told[0]].as_buffer(), "<u4").astype(np.int64) if told else np.zeros(0, np.int64)
+    # Equal runs share a number and were added up.
+    copies = len(told)
+    if sum(parts["seen"].to_pylist()) != copies * int(lengths.sum()):
+        raise RuntimeError("a repeated task read its texts in another order; score a stored table instead")
+    known, base, score = np.zeros((3, len(lengths)))
+    for row in range(parts.num_rows):
+        texts, *adds = (parts[c][row].as_buffer() for c in ("texts", "known", "base", "score"))
+        texts = np.frombuffer(texts, "<u2")
+        for to, add, kind in zip((known, base, score), adds, ("<u4", "<f8", "<f4")):
+            to[texts] += np.frombuffer(add, kind)
+    columns = [parts["ids"][told[0]].values, lengths, np.rint(known / copies).astype(np.int64),
+               base / copies - lengths * np.log10(total), score / copies]
+    names = [f.split()[0] for f in SCORES.split(", ")]
+    return pa.concat_tables([pa.Table.from_arrays([pa.array(c) for c in columns], names=names)] * copies)

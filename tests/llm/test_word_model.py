@@ -43,7 +43,8 @@ def test_scores_equal_plain_counts(spark, docs, monkeypatch, trie):
     random = np.random.default_rng(1)
     more = [(100 + i, " ".join(f"w{int(x)}" for x in random.zipf(1.4, 40) % 50)) for i in range(60)]
     texts = docs.select("doc_id", "text", "slot").union(spark.createDataFrame(more, "doc_id long, text string").selectExpr("*", "1"))
-    texts = texts.withColumnRenamed("slot", "digest")
+    texts = texts.withColumnRenamed("slot", "run").repartition(3, "doc_id")
+    texts = texts.union(texts)  # equal runs of texts
     model = train_word_model(texts.filter("doc_id % 3 > 0"))
     rows = [(r.doc_id, r.text) for r in texts.collect()]
     expected = plainly([t for i, t in rows if i is not None and i % 3], rows)
