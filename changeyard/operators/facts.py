@@ -69,6 +69,20 @@ def upsert(target: DataFrame | None, delta: DataFrame, key: str | list[str]) ->
     return kept.unionByName(delta.select(*target.columns))
 
 
+def replaced_rows(target: DataFrame, delta: DataFrame, key: str, seq: int) -> DataFrame:
+    """Markers for the keys of ``delta`` that ``target`` holds already: their rows before run ``seq`` are replaced."""
+    known = target.join(delta.select(key), key, "left_semi").select(key).distinct()
+    return known.withColumn("_seq", F.lit(seq).cast("long"))
+
+
+def live_rows(rows: DataFrame, replaced: DataFrame | None, key: str) -> DataFrame:
+    """Rows of all runs (``_seq``) without those that a later run replaced."""
+    if replaced is not None:
+        last = replaced.groupBy(F.col(key).alias("_key")).agg(F.max("_seq").alias("_last"))
+        rows = rows.join(last, (F.col(key) == F.col("_key")) & (F.col("_seq") < F.col("_last")), "left_anti")
+    return rows.drop("_seq")
+
+
 def fact_step(fact: DataFrame | None, txns: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
     """One incremental run: filter by high-water mark, enrich, upsert by transaction id.
 

@@ -71,6 +71,35 @@ def scd2_step(history: DataFrame | None, staged: DataFrame, key: str, check_cols
     return closed.select(*history.columns).unionByName(opened.select(*history.columns))
 
 
+def opened_versions(openings: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str], as_of,
+                    keys: DataFrame | None = None) -> DataFrame:
+    """The versions that a run at ``as_of`` opens, each with ``change`` = new or changed.
+
+    ``openings`` are the versions opened by earlier runs; the latest of a key is
+    its open one.  Opening a version closes the one before, so this is all that
+    a run has to store.  ``keys`` may name the only keys that ``staged`` can hold.
+    """
+    if openings is None:
+        labeled = staged.withColumn("change", F.lit("new"))
+    else:
+        if keys is not None:
+            openings = openings.join(keys, key, "left_semi")
+        current = openings.groupBy(key).agg(F.max_by(F.struct(*check_cols), "valid_from").alias("_open"))
+        differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_open.{c}")) for c in check_cols], F.lit(False))
+        change = F.when(F.col("_open").isNull(), F.lit("new")).when(differs, F.lit("changed"))
+        labeled = staged.join(current, key, "left").select(*staged.columns, change.alias("change")).filter("change IS NOT NULL")
+    run_time = ntz_literal(as_of)
+    return (labeled.withColumn("valid_from", run_time).withColumn("scd_id", version_id(key))
+            .withColumn("updated_at", run_time))
+
+
+def with_validity(openings: DataFrame, key: str) -> DataFrame:
+    """The history behind all opened versions: each is valid until the next one of its key opens."""
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    columns = [c for c in openings.columns if c not in ("scd_id", "updated_at")]
+    return openings.select(*columns, following.alias("valid_to"), "scd_id", "updated_at")
+
+
 def require_one_row_per_key(staged: DataFrame, key: str) -> None:
     """Raise when the source of a history step has a key twice."""
     dup = staged.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()

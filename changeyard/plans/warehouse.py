@@ -7,8 +7,10 @@ One refresh at run time R:
 3. load the transaction fact incrementally (high-water mark, enrich, upsert);
 4. rebuild both marts from the new histories.
 
-Every table is written as a new version and the run is logged only after all
-five are complete, so a refresh is atomic for readers and a series that stops
+A run writes only what it changes in the histories and the fact: the versions it
+opens, the transactions it takes, and which rows those replace.  Readers derive
+the rest.  Marts are written in full.  The run is logged only after all five
+tables are complete, so a refresh is atomic for readers and a series that stops
 resumes from its last logged run.  Refreshing again at the same time changes
 no table.  Row counts are gathered with ``Observation`` metrics while the
 tables are written, so they cost no extra pass.
@@ -34,12 +36,14 @@ from changeyard.sources.store import RunLog, TableStore
 
 # Layout version of the warehouse folders; part of the shared folder name so a
 # library change in table layout never reuses tables written by another layout.
-LAYOUT = "v4"
+LAYOUT = "v5"
 
 HISTORIES = {
     "customer_history": (CUSTOMERS, "customer_id"),
     "account_history": (ACCOUNTS, "account_id"),
 }
+# Which fact rows later runs replaced.
+REPLACED = "transaction_fact_replaced"
 WAREHOUSE_TABLES = ["customer_history", "account_history", "transaction_fact", "customer_mart", "account_mart"]
 
 
@@ -95,7 +99,7 @@ class Warehouse:
 
     def history_chain(self, name: str, mart_name: str, build_mart, state: dict | None, as_of: dt.datetime,
                       seq: int) -> tuple[dict, dict]:
-        """One SCD2 step of a history, then its mart.
+        """One SCD2 step of a history, then its mart.  Only the versions that the run opens are written to the history.
 
         Only keys whose versions arrived since the previous run can change
         their staged row, so an incremental run stages just those keys; keys
@@ -104,18 +108,22 @@ class Warehouse:
         everything.
         """
         spec, key = HISTORIES[name]
-        prev_path = state["tables"].get(name) if state else None
-        if prev_path is not None and as_of > state["as_of"]:
-            staged = self.staged_keys(spec.name, as_of, self.arrived_keys(spec.name, state["as_of"], as_of))
+        parts, stats = (state["tables"].get(name, []), state["stats"]) if state else ([], {})
+        keys = None
+        if parts and as_of > state["as_of"]:
+            arrived = self.arrived_keys(spec.name, state["as_of"], as_of)
+            staged, keys = self.staged_keys(spec.name, as_of, arrived), arrived.select(F.col(spec.key).cast("string").alias(key))
         else:
             staged = self.staged(spec.name, as_of)
-        history = scd2.scd2_step(self.store.read_path(prev_path), staged, key, self.checks[spec.name], as_of)
-        path, m = write_observed(self.store, name, history, seq, [
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid_to").isNull()).alias("open")])
-        mart_path, mm = write_observed(self.store, mart_name, build_mart(self.store.read_path(path)), seq,
-                                       [F.count(F.lit(1)).alias("rows")])
-        return ({name: path, mart_name: mart_path},
-                {f"{name}_rows": m["rows"], f"{name}_open": m["open"], f"{mart_name}_rows": mm["rows"]})
+        opened = scd2.opened_versions(self.store.read_parts(parts), staged, key, self.checks[spec.name], as_of, keys)
+        obs = Observation(f"{name}_{seq}")
+        opened = opened.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("change") == "new").alias("new"))
+        parts = self.store.add_part(name, parts, opened.drop("change"), seq)
+        history = scd2.with_validity(self.store.read_parts(parts), key)
+        mart_path, mm = write_observed(self.store, mart_name, build_mart(history), seq, [F.count(F.lit(1)).alias("rows")])
+        return ({name: parts, mart_name: mart_path},
+                {f"{name}_rows": stats.get(f"{name}_rows", 0) + obs.get["rows"],
+                 f"{name}_open": stats.get(f"{name}_open", 0) + obs.get["new"], f"{mart_name}_rows": mm["rows"]})
 
     def fact_chain(self, state: dict | None, as_of: dt.datetime, seq: int) -> tuple[dict, dict]:
         """One incremental load of the transaction fact.
@@ -128,7 +136,7 @@ class Warehouse:
         everything; a run not after the previous one stages everything.
         """
         stats = state["stats"] if state else {}
-        fact_prev = self.store.read_path(state["tables"].get("transaction_fact")) if state else None
+        parts, replaced = (state["tables"].get(t, []) if state else [] for t in ("transaction_fact", REPLACED))
         first_run = not stats.get("transaction_fact_rows")
         mark = stats.get("transaction_fact_mark")
         mark = as_datetime(mark) if isinstance(mark, str) else mark
@@ -146,11 +154,21 @@ class Warehouse:
         owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
         accounts = self.staged_keys("accounts", as_of, owners)
         delta = facts.enrich_transactions(taken, accounts, as_of)
-        fact = delta if first_run else facts.upsert(fact_prev, delta, "transaction_id")
-        path, m = write_observed(self.store, "transaction_fact", fact.select(*facts.FACT_COLUMNS), seq, [
-            F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark")])
-        return ({"transaction_fact": path},
-                {"transaction_fact_rows": m["rows"], "transaction_fact_mark": m["mark"],
+        obs = Observation(f"transaction_fact_{seq}")
+        delta = delta.select(*facts.FACT_COLUMNS, F.lit(seq).cast("long").alias("_seq")).observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark"))
+        before = self.store.read_parts(parts)
+        parts = self.store.add_part("transaction_fact", parts, delta, seq)
+        added, latest = obs.get["rows"], obs.get["mark"]
+        if before is not None and added:
+            path = self.store.table_path("transaction_fact", seq)
+            again = Observation(f"{REPLACED}_{seq}")
+            markers = facts.replaced_rows(before, self.store.read_path(path), "transaction_id", seq)
+            replaced = self.store.add_part(REPLACED, replaced, markers.observe(again, F.count(F.lit(1)).alias("rows")), seq)
+            added -= again.get["rows"]
+        return ({"transaction_fact": parts, REPLACED: replaced},
+                {"transaction_fact_rows": (stats.get("transaction_fact_rows") or 0) + added,
+                 "transaction_fact_mark": max((t for t in (mark, latest) if t), default=None),
                  "transaction_fact_mark_before": mark})
 
     def chains(self) -> dict:
@@ -243,10 +261,14 @@ class Warehouse:
     def table(self, name: str, as_of=None) -> DataFrame:
         """A warehouse table after the last run at or before ``as_of`` (default: the last run)."""
         run = self.store.last_run() if as_of is None else self.store.run_at(as_datetime(as_of))
-        df = self.store.current(name, run)
-        if df is None:
+        stored = run["tables"].get(name) if run else None
+        if not stored:
             raise LookupError(f"{name} has not been written by any run up to {as_of}")
-        return df
+        if name in HISTORIES:
+            return scd2.with_validity(self.store.read_parts(stored), HISTORIES[name][1])
+        if name == "transaction_fact":
+            return facts.live_rows(self.store.read_parts(stored), self.store.read_parts(run["tables"][REPLACED]), "transaction_id")
+        return self.store.read_path(stored)
 
 
 def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataFrame]:

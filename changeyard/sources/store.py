@@ -7,6 +7,10 @@ named by the newest row of the run log, which is appended only after all of a
 run's tables are complete.  Readers see the old or the new state, never a
 mix, and a job that dies part-way resumes from the last logged run.
 
+A table that only grows by changes is kept as parts: a run writes one part with
+its changed rows, and readers combine the parts.  Parts are folded together as
+they pile up, so a row is rewritten a few times in all rather than once a run.
+
 At large scale the same functions can sit on a table format with MERGE
 (Delta Lake, Iceberg); the folder layout here needs nothing but Parquet.
 """
@@ -22,6 +26,10 @@ from pyspark.sql import types as T
 
 from changeyard.session import join
 
+# So many parts of one size are folded into one of the next size.
+FOLD = 8
+
+
 class RunLog:
     """An append-only log of small JSON entries in a folder, one file per entry.
 
@@ -94,12 +102,34 @@ class TableStore:
         self.log.append(f"{seq:08d}", {"seq": seq, "as_of": as_of.isoformat(), "tables": tables, "stats": stats})
 
     # -- tables ----------------------------------------------------------
+    def table_path(self, table: str, seq: int) -> str:
+        """The folder that run ``seq`` writes ``table`` to."""
+        return join(self.root, table, f"v={seq:06d}")
+
     def write(self, table: str, df: DataFrame, seq: int) -> str:
         """Write a new version of ``table``; returns its folder."""
-        path = join(self.root, table, f"v={seq:06d}")
+        path = self.table_path(table, seq)
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def add_part(self, table: str, parts: list[dict], df: DataFrame, seq: int) -> list[dict]:
+        """Write ``df`` as a new part of a table and return its parts.
+
+        A row of a table with n parts has been rewritten about log(n) times.
+        The folded parts stay, because earlier runs in the log name them.
+        """
+        parts = [*parts, {"path": self.write(table, df, seq), "level": 0}]
+        while len(parts) >= FOLD and len({p["level"] for p in parts[-FOLD:]}) == 1:
+            level = parts[-1]["level"] + 1
+            path = join(self.root, table, f"v={seq:06d}-folded-{level}")
+            self.read_parts(parts[-FOLD:]).write.mode("overwrite").parquet(path)
+            parts = [*parts[:-FOLD], {"path": path, "level": level}]
+        return parts
+
+    def read_parts(self, parts: list[dict]) -> DataFrame | None:
+        """The rows of all parts; None when there are none."""
+        return self.spark.read.parquet(*[p["path"] for p in parts]) if parts else None
+
     def read_path(self, path: str | None) -> DataFrame | None:
         return None if path is None else self.spark.read.parquet(path)
 
