@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal, parse_iso_utc
 from changeyard.operators import cdc, facts, marts, scd2, staging
-from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
+from changeyard.plans.common import FIRST_RUN, LAST_RUN, captured_names
 from changeyard.schemas import ACCOUNT_CHECKS, ACCOUNTS, CUSTOMER_CHECKS, CUSTOMERS, SPECS
 from changeyard.session import checkpoint_root, join, new_workspace
 from changeyard.sources import tables as source_tables
@@ -272,44 +272,88 @@ class Warehouse:
 
 
 def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataFrame]:
-    """Per-table versions (extract rows and captured images), decoded once and written under ``root``.
+    """Per-table versions (extract rows and captured images), each decoded once and written under ``root``.
 
     All tables are written by one job partitioned by ``table_name`` and
     arrival ``date``, so the change log is parsed once and a run's arrival
     window reads only its dates; writing cuts the lineage of the decode and
-    every later run reads typed columns instead of JSON.
+    every later run reads typed columns instead of JSON.  Files that the log
+    gained since are decoded on their own and appended.
     """
     path = join(root, "versions")
-    if not RunLog(spark, join(root, "_inputs")).entries():
-        specs = list(SPECS.values())
-        images = cdc.all_image_rows(decoded_messages(spark, base), specs)
-        parts = [images]
-        for s in specs:
+    done = RunLog(spark, join(root, "_inputs"))
+    written = {e["batch"] for e in done.entries()}
+    specs = list(SPECS.values())
+    for batch in source_batches(spark, root) or [{"seq": 0, "files": None}]:
+        if batch["seq"] in written:
+            continue
+        log = spark.read.parquet(*batch["files"]) if batch["files"] else source_tables.change_log(spark, base)
+        versions = cdc.all_image_rows(cdc.captured_messages(log, captured_names(spark, base)), specs)
+        for s in specs if not written else []:
             rows = cdc.extract_rows(source_tables.extract(spark, base, s), s)
-            parts.append(rows.withColumn("table_name", F.lit(s.name)))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p, allowMissingColumns=True)
-        union.hint("rebalance", "table_name", "date").write.mode("overwrite") \
+            versions = versions.unionByName(rows.withColumn("table_name", F.lit(s.name)), allowMissingColumns=True)
+        # A stop before the entry below repeats the batch.  Repeated versions do not change what is staged.
+        versions.hint("rebalance", "table_name", "date").write.mode("append" if written else "overwrite") \
             .partitionBy("table_name", "date").parquet(path)
-        RunLog(spark, join(root, "_inputs")).append("versions", {"path": path})
+        done.append(f"versions-{batch['seq']:08d}", {"path": path, "batch": batch["seq"]})
+        written.add(batch["seq"])
     stored = spark.read.parquet(path)
     return {name: stored.filter(F.col("table_name") == name).select(*s.landing_columns, "_lsn", "_ts", "date")
             for name, s in SPECS.items()}
 
 
+def source_batches(spark: SparkSession, root: str) -> list[dict]:
+    """The batches of change-log files that belong to the warehouse at ``root``, oldest first."""
+    home, name = root.rsplit("/", 1)
+    return sorted((e for e in RunLog(spark, join(home, "_sources")).entries() if e["warehouse"] == name), key=lambda e: e["seq"])
+
+
 def warehouse_root(spark: SparkSession, base: str, fresh: bool = False) -> str:
     """Folder of the warehouse built from the source tables at ``base``.
 
     Unchanged sources map to the same folder, so a series that stopped resumes
-    where it left off and later jobs read the tables it wrote.  Any change of
-    their files leads to a new warehouse.
+    where it left off and later jobs read the tables it wrote.  So does a change
+    log that gained files, if their messages reached the broker after the last
+    run: the next runs take them in.  Any other change of the sources would
+    alter runs of the past and leads to a new warehouse.
     """
     if fresh:
         return new_workspace(spark, "warehouse")
-    state = f"{base.rstrip('/')} {source_tables.source_state(spark, base)}"
-    digest = hashlib.sha1(state.encode()).hexdigest()[:12]
-    return join(checkpoint_root(spark), "changeyard", f"warehouse-{LAYOUT}-{digest}")
+    home = join(checkpoint_root(spark), "changeyard",
+                f"warehouse-{LAYOUT}-{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}")
+    log = RunLog(spark, join(home, "_sources"))
+    batches = sorted(log.entries(), key=lambda e: e["seq"])
+    others = source_tables.source_state(spark, base, ["capture_tables", *[s.extract for s in SPECS.values()]])
+    files = {f"{r[0]} {r[1]} {r[2]}": r[0] for r in source_tables.stored_files(spark, base, "change_log").collect()}
+    name, new = "w0001", files
+    if batches:
+        name = batches[-1]["warehouse"]
+        known = {s: f for e in batches if e["warehouse"] == name for s, f in zip(e["states"], e["files"])}
+        gained = {s: f for s, f in files.items() if s not in known}
+        grown = others == batches[-1]["others"] and known.keys() <= files.keys()
+        if grown and not gained:
+            return join(home, name)
+        if grown and arrived_later(spark, base, join(home, name), list(known.values()), list(gained.values())):
+            new = gained
+        else:
+            name = f"w{int(name[1:]) + 1:04d}"
+    seq = len(batches) + 1
+    log.append(f"{seq:08d}", {"seq": seq, "warehouse": name, "others": others, "states": list(new), "files": list(new.values())})
+    return join(home, name)
+
+
+def arrived_later(spark: SparkSession, base: str, root: str, known: list[str], gained: list[str]) -> bool:
+    """Whether all captured messages in the ``gained`` files reached the broker after the last run at ``root``.
+
+    Messages delivered again do not count: the ``known`` files hold them.
+    """
+    last = TableStore(spark, root).last_run()
+    if not last:
+        return False
+    log = cdc.route(spark.read.parquet(*gained), captured_names(spark, base))
+    early = log.filter(F.col("timestamp") < instant_literal(last["as_of"])).select(*cdc.MESSAGE_ID).distinct()
+    again = spark.read.parquet(*known).select(*cdc.MESSAGE_ID).join(early, cdc.MESSAGE_ID, "left_semi").distinct()
+    return early.count() == again.count()
 
 
 def open_warehouse(spark: SparkSession, base: str, fresh: bool = False, root: str | None = None) -> Warehouse:

@@ -51,15 +51,16 @@ def check_columns(settings: list[dict], table: str) -> list[str]:
     return []
 
 
-def source_state(spark: SparkSession, base: str) -> str:
-    """A digest of the files behind the source tables, which changes when any of them does.
+def stored_files(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The files behind a table (path, size and time of change), listed without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(join(base, f"{name}.parquet"))
+    return files.select("path", "length", "modificationTime")
 
-    Only file names, sizes and times are read.
-    """
-    names = ["change_log", "capture_tables", *[spec.extract for spec in SPECS.values()]]
-    files = [read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size",
-                                                  "_metadata.file_modification_time") for name in names]
-    found = reduce(DataFrame.union, files).distinct()
+
+def source_state(spark: SparkSession, base: str, names: list[str] | None = None) -> str:
+    """A digest of the files behind the source tables, which changes when any of them does."""
+    names = names or ["change_log", "capture_tables", *[spec.extract for spec in SPECS.values()]]
+    found = reduce(DataFrame.union, [stored_files(spark, base, name) for name in names]).distinct()
     row = found.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*found.columns))).first()
     return f"{row[0]}-{row[1]}"
 

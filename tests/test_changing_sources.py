@@ -1,14 +1,16 @@
 """Sources that are stored as many files, or change between two jobs."""
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from changeyard.functions.time import daily_runs, instant_literal
 from changeyard.operators.constraints import assign_ids, cascade_delete
 from changeyard.plans import streams
-from changeyard.plans.warehouse import warehouse_root
+from changeyard.plans.warehouse import built_warehouse, warehouse_root
 
 
 @pytest.fixture
@@ -52,3 +54,37 @@ def test_what_remains_keeps_its_column_order(spark):
     assert [df.columns for df in remaining] == [customers.columns, accounts.columns, txns.columns]
     assert [[tuple(r) for r in df.collect()] for df in remaining] == [[("b", 2)], [(6, 2)], [(8, 6, 2.0)]]
     assert removed.count() == 3
+
+
+def test_a_log_that_grows_adds_only_new_runs(spark, many_files):
+    """Later messages, with one old message delivered again, continue the series; the result equals a full replay."""
+    log = os.path.join(many_files, "change_log.parquet")
+    cut = dt.datetime(2025, 2, 6)
+    everything = spark.read.parquet(log)
+    base = os.path.join(many_files, "growing")
+    shutil.copytree(many_files, base, ignore=shutil.ignore_patterns("change_log.parquet", "growing"))
+    grown = os.path.join(base, "change_log.parquet")
+    before = F.col("timestamp") < instant_literal(cut)
+    everything.filter(before).write.parquet(grown)
+    first = built_warehouse(spark, base, last_run=cut)
+    stored = {p["path"] for p in first.store.last_run()["tables"]["account_history"]}
+
+    everything.filter(~before).union(everything.filter(before).limit(3)).write.mode("append").parquet(grown)
+    last = cut + dt.timedelta(days=4)
+    wh = built_warehouse(spark, base, last_run=last)
+    assert wh.store.root == first.store.root
+    assert [r["as_of"] for r in wh.store.runs()] == daily_runs(dt.datetime(2025, 2, 2), last)
+    assert stored <= {p["path"] for r in wh.store.runs() for p in r["tables"]["account_history"]}
+    replay = built_warehouse(spark, many_files, last_run=last)
+    for name in ("account_history", "customer_history", "transaction_fact", "account_mart"):
+        assert sorted(map(str, wh.table(name).collect())) == sorted(map(str, replay.table(name).collect())), name
+    # Each run adds less to a history than the history holds, and small parts are folded.
+    parts = wh.store.last_run()["tables"]["account_history"]
+    assert [p["level"] for p in parts] == [1, 0] and len(wh.store.runs()) == 9
+
+
+def test_earlier_runs_can_still_be_read(spark, many_files):
+    wh = built_warehouse(spark, many_files, last_run=dt.datetime(2025, 2, 5))
+    for run in wh.store.runs():
+        for name in ("account_history", "customer_history", "transaction_fact", "customer_mart"):
+            assert wh.table(name, as_of=run["as_of"]).count() == run["stats"][f"{name}_rows"]
