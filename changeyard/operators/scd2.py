@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.time import as_datetime, ntz_literal, parse_iso_utc, utc_wall_time
 from changeyard.operators.staging import typed
+from changeyard.operators.windows import carry_forward_by_key
+
 
 def detect_changes(history: DataFrame | None, staged: DataFrame, key: str, check_cols: list[str]) -> DataFrame:
     """Staged rows with ``change`` = new, changed or unchanged against the open history row."""
@@ -114,6 +116,29 @@ def history_as_of(history: DataFrame, instant, columns: list[str]) -> DataFrame:
         .select(*columns, "valid_from")
 
 
+def value_at_time(history: DataFrame, events: DataFrame, key: str, event_key: str, time_col: str, value: str,
+                  out_col: str) -> DataFrame:
+    """Add ``out_col``: ``value`` of the version in force at each event's time.
+
+    An as-of join without pairs: versions and events are merged in time order
+    per key, and the last version seen is carried forward, also when its value
+    is NULL.  An event before every version takes the first one.  Without a
+    time, a key or a version the result is NULL.  Events keep all their columns.
+    """
+    row = F.struct(*events.columns)
+    timed = F.col(time_col).isNotNull() & F.col(event_key).isNotNull()
+    asked = events.filter(timed).select(F.col(event_key).alias("_key"), F.col(time_col).alias("_t"), F.lit(1).alias("_kind"),
+                                        row.alias("_event"))
+    versions = history.select(F.col(key).alias("_key"), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
+                              F.struct(F.col(value).alias("value")).alias("_version"))
+    merged = carry_forward_by_key(versions.unionByName(asked, allowMissingColumns=True), ["_key"], ["_t", "_kind"],
+                                  "_version", "_in_force").filter("_kind = 1")
+    first = history.groupBy(F.col(key).alias("_key")).agg(F.min_by(value, "valid_from").alias("_first"))
+    known = F.when(F.col("_in_force").isNotNull(), F.col("_in_force.value")).otherwise(F.col("_first"))
+    found = merged.join(first, "_key", "left").select("_event.*", known.alias(out_col))
+    return found.unionByName(events.filter(~timed), allowMissingColumns=True)
+
+
 def backfill(versions: DataFrame, spec, check_cols: list[str], run_times: list) -> DataFrame:
     """The history a run-by-run series at ``run_times`` would build, computed in one pass.
 

@@ -12,7 +12,6 @@ from changeyard.functions.time import as_datetime, daily_runs, instant_literal,
 from changeyard.operators import facts, marts, scd2
 from changeyard.operators.audits import history_checks as check_history
 from changeyard.operators.cdc import split_malformed
-from changeyard.operators.windows import carry_forward_by_key
 from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
 from changeyard.plans.warehouse import WAREHOUSE_TABLES, built_warehouse, open_warehouse
 from changeyard.schemas import SPECS
@@ -141,27 +140,12 @@ def fact_staging_drift(spark: SparkSession, base: str) -> DataFrame:
 def fact_with_owner_at_time(spark: SparkSession, base: str, as_of=LAST_RUN) -> DataFrame:
     """The customer owning each transaction's account at the transaction's time.
 
-    An as-of join without pairs: version starts and transactions are merged in
-    time order per account and the last version seen is carried forward; a
-    transaction before every version takes the account's first version.
+    A transaction before every version takes the account's first version.
     """
     wh = built_warehouse(spark, base)
-    history = wh.table("account_history")
-    txns = wh.staged("transactions", as_of)
-    versions = history.select("account_id", F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-                              F.col("customer_id").alias("_owner"), F.lit(None).cast("string").alias("transaction_id"),
-                              F.lit(None).cast("timestamp_ntz").alias("transaction_time"))
-    events = txns.filter(F.col("transaction_time").isNotNull()).select(
-        "account_id", F.col("transaction_time").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("_owner"), "transaction_id", "transaction_time")
-    merged = carry_forward_by_key(versions.unionByName(events), ["account_id"], ["_t", "_kind"], "_owner", "_in_force")
-    first = history.groupBy("account_id").agg(F.min_by("customer_id", "valid_from").alias("_first_owner"))
-    timed = (merged.filter(F.col("_kind") == 1).join(first, "account_id", "left")
-             .select("transaction_id", F.coalesce("_in_force", "_first_owner").alias("owner_customer_id")))
-    return (txns.join(timed, "transaction_id", "left")
-            .select("transaction_id", "account_id", "transaction_time",
-                    F.when(F.col("transaction_time").isNotNull(), F.col("owner_customer_id"))
-                    .alias("owner_customer_id")))
+    txns = wh.staged("transactions", as_of).select("transaction_id", "account_id", "transaction_time")
+    return scd2.value_at_time(wh.table("account_history"), txns, "account_id", "account_id", "transaction_time",
+                              "customer_id", "owner_customer_id")
 
 
 def late_rows_report(spark: SparkSession, base: str, as_of=LAST_RUN) -> DataFrame:
@@ -258,8 +242,6 @@ def publish_account_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-
-
 def history_backfill(spark: SparkSession, base: str, table: str, first_run=FIRST_RUN, last_run=LAST_RUN) -> DataFrame:
     """A table's SCD2 history for every daily run, computed in one pass instead of run by run."""
     wh = open_warehouse(spark, base)
@@ -278,12 +260,3 @@ def customer_history_backfill(spark: SparkSession, base: str) -> DataFrame:
     cols = ["customer_id", "first_name", "last_name", "email", "created_at", "load_timestamp",
             "valid_from", "valid_to", "scd_id", "updated_at"]
     return history_backfill(spark, base, "customers").select(*cols)
-
-
-def account_balance_history(spark: SparkSession, base: str, first_day=FIRST_RUN,
-                            last_day=LAST_RUN - dt.timedelta(days=1)) -> DataFrame:
-    """End-of-day balance, currency and owner per account and day, from the account history."""
-    history = built_warehouse(spark, base).table("account_history")
-    return scd2.end_of_day_snapshot(history, "account_id", ["customer_id", "balance", "currency"],
-                                    first_day, last_day).select("account_id", "day", "customer_id", "balance",
-                                                                "currency")
