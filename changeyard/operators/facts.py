@@ -69,18 +69,25 @@ def upsert(target: DataFrame | None, delta: DataFrame, key: str | list[str]) ->
     return kept.unionByName(delta.select(*target.columns))
 
 
-def replaced_rows(target: DataFrame, delta: DataFrame, key: str, seq: int) -> DataFrame:
-    """Markers for the keys of ``delta`` that ``target`` holds already: their rows before run ``seq`` are replaced."""
-    known = target.join(delta.select(key), key, "left_semi").select(key).distinct()
-    return known.withColumn("_seq", F.lit(seq).cast("long"))
-
-
-def live_rows(rows: DataFrame, replaced: DataFrame | None, key: str) -> DataFrame:
-    """Rows of all runs (``_seq``) without those that a later run replaced."""
-    if replaced is not None:
-        last = replaced.groupBy(F.col(key).alias("_key")).agg(F.max("_seq").alias("_last"))
-        rows = rows.join(last, (F.col(key) == F.col("_key")) & (F.col("_seq") < F.col("_last")), "left_anti")
-    return rows.drop("_seq")
+def mark_replacements(delta: DataFrame, target: DataFrame | None, key: str, seq: int, keys: DataFrame | None = None) -> DataFrame:
+    """Rows that run ``seq`` adds, with ``_seq`` and whether each ``_replaces`` one that ``target`` holds.
+
+    ``keys`` may name the only keys that ``delta`` can hold, so that the lookup
+    touches little of the target.
+    """
+    if target is None:
+        return delta.withColumns({"_seq": F.lit(seq).cast("long"), "_replaces": F.lit(False)})
+    known = target.select(key)
+    if keys is not None:
+        known = known.join(keys, key, "left_semi")
+    marked = delta.join(known.distinct().withColumn("_known", F.lit(True)), key, "left")
+    return marked.select(*delta.columns, F.lit(seq).cast("long").alias("_seq"), F.col("_known").isNotNull().alias("_replaces"))
+
+
+def live_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of all runs without those that a later run replaced."""
+    last = rows.filter("_replaces").groupBy(F.col(key).alias("_key")).agg(F.max("_seq").alias("_last"))
+    return rows.join(last, (F.col(key) == F.col("_key")) & (F.col("_seq") < F.col("_last")), "left_anti").drop("_seq", "_replaces")
 
 
 def fact_step(fact: DataFrame | None, txns: DataFrame, accounts: DataFrame, as_of) -> DataFrame:

@@ -8,7 +8,7 @@ One refresh at run time R:
 4. rebuild both marts from the new histories.
 
 A run writes only what it changes in the histories and the fact: the versions it
-opens, the transactions it takes, and which rows those replace.  Readers derive
+opens and the transactions it takes, marked if they replace earlier rows.  Readers derive
 the rest.  Marts are written in full.  The run is logged only after all five
 tables are complete, so a refresh is atomic for readers and a series that stops
 resumes from its last logged run.  Refreshing again at the same time changes
@@ -36,14 +36,12 @@ from changeyard.sources.store import RunLog, TableStore
 
 # Layout version of the warehouse folders; part of the shared folder name so a
 # library change in table layout never reuses tables written by another layout.
-LAYOUT = "v5"
+LAYOUT = "v6"
 
 HISTORIES = {
     "customer_history": (CUSTOMERS, "customer_id"),
     "account_history": (ACCOUNTS, "account_id"),
 }
-# Which fact rows later runs replaced.
-REPLACED = "transaction_fact_replaced"
 WAREHOUSE_TABLES = ["customer_history", "account_history", "transaction_fact", "customer_mart", "account_mart"]
 
 
@@ -136,7 +134,7 @@ class Warehouse:
         everything; a run not after the previous one stages everything.
         """
         stats = state["stats"] if state else {}
-        parts, replaced = (state["tables"].get(t, []) if state else [] for t in ("transaction_fact", REPLACED))
+        parts, keys = state["tables"].get("transaction_fact", []) if state else [], None
         first_run = not stats.get("transaction_fact_rows")
         mark = stats.get("transaction_fact_mark")
         mark = as_datetime(mark) if isinstance(mark, str) else mark
@@ -145,7 +143,8 @@ class Warehouse:
         elif mark is None:
             txns = self.staged("transactions", as_of).limit(0)
         elif as_of > state["as_of"]:
-            txns = self.staged_keys("transactions", as_of, self.arrived_keys("transactions", state["as_of"], as_of))
+            arrived = self.arrived_keys("transactions", state["as_of"], as_of)
+            txns, keys = self.staged_keys("transactions", as_of, arrived), arrived.select(F.col("id").cast("string").alias("transaction_id"))
         else:
             versions = staging.visible_versions(self.inputs["transactions"], as_of)
             newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
@@ -154,21 +153,13 @@ class Warehouse:
         owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
         accounts = self.staged_keys("accounts", as_of, owners)
         delta = facts.enrich_transactions(taken, accounts, as_of)
+        delta = facts.mark_replacements(delta.select(*facts.FACT_COLUMNS), self.store.read_parts(parts), "transaction_id", seq, keys)
         obs = Observation(f"transaction_fact_{seq}")
-        delta = delta.select(*facts.FACT_COLUMNS, F.lit(seq).cast("long").alias("_seq")).observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.max("transaction_time").alias("mark"))
-        before = self.store.read_parts(parts)
+        delta = delta.observe(obs, F.count_if(~F.col("_replaces")).alias("added"), F.max("transaction_time").alias("mark"))
         parts = self.store.add_part("transaction_fact", parts, delta, seq)
-        added, latest = obs.get["rows"], obs.get["mark"]
-        if before is not None and added:
-            path = self.store.table_path("transaction_fact", seq)
-            again = Observation(f"{REPLACED}_{seq}")
-            markers = facts.replaced_rows(before, self.store.read_path(path), "transaction_id", seq)
-            replaced = self.store.add_part(REPLACED, replaced, markers.observe(again, F.count(F.lit(1)).alias("rows")), seq)
-            added -= again.get["rows"]
-        return ({"transaction_fact": parts, REPLACED: replaced},
-                {"transaction_fact_rows": (stats.get("transaction_fact_rows") or 0) + added,
-                 "transaction_fact_mark": max((t for t in (mark, latest) if t), default=None),
+        return ({"transaction_fact": parts},
+                {"transaction_fact_rows": (stats.get("transaction_fact_rows") or 0) + obs.get["added"],
+                 "transaction_fact_mark": max((t for t in (mark, obs.get["mark"]) if t), default=None),
                  "transaction_fact_mark_before": mark})
 
     def chains(self) -> dict:
@@ -267,7 +258,7 @@ class Warehouse:
         if name in HISTORIES:
             return scd2.with_validity(self.store.read_parts(stored), HISTORIES[name][1])
         if name == "transaction_fact":
-            return facts.live_rows(self.store.read_parts(stored), self.store.read_parts(run["tables"][REPLACED]), "transaction_id")
+            return facts.live_rows(self.store.read_parts(stored), "transaction_id")
         return self.store.read_path(stored)
 
 

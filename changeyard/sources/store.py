@@ -79,6 +79,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.log = RunLog(spark, join(root, "_runs"))
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- run log ---------------------------------------------------------
     def runs(self) -> list[dict]:
@@ -128,7 +129,13 @@ class TableStore:
 
     def read_parts(self, parts: list[dict]) -> DataFrame | None:
         """The rows of all parts; None when there are none."""
-        return self.spark.read.parquet(*[p["path"] for p in parts]) if parts else None
+        if not parts:
+            return None
+        paths = [p["path"] for p in parts]
+        # All parts share the schema of the first one; naming it saves a look into the files each time.
+        if paths[0] not in self._schemas:
+            self._schemas[paths[0]] = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schemas[paths[0]]).parquet(*paths)
 
     def read_path(self, path: str | None) -> DataFrame | None:
         return None if path is None else self.spark.read.parquet(path)
