@@ -82,6 +82,10 @@ def test_revisits_resolve_to_the_latest_earlier_response(spark):
     found = {r.record_id: (r.response_id, r.outcome, r.headers) for r in resolve_revisits(records).collect()}
     assert found == {2: (1, "resolved", {"etag": "a", "content-type": "text/html", "date": "2"}), 4: (3, "changed", None),
                      5: (None, "missing", None), 6: (None, "missing", None), 7: (3, "resolved", {"etag": "b"})}
+    weak = [(1, "http://x.org/", 1, 200, {"etag": '"x"'}), (2, "http://x.org/", 2, 304, {"etag": 'W/"x"'}),
+            (3, "http://x.org/", 3, 304, {"etag": 'W/"y"'})]
+    found = resolve_revisits(spark.createDataFrame(weak, records.schema)).collect()
+    assert {r.record_id: r.outcome for r in found} == {2: "resolved", 3: "changed"}
     urls = spark.createDataFrame([("HTTPS://A.b:443",), ("mailto:x",)], "url string").select(canonical_url(F.col("url"))).collect()
     assert [r[0] for r in urls] == ["https://a.b/", "mailto:x"]
 
