@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from changeyard.llm import byte_bpe
 from changeyard.llm.exact_duplicates import exact_duplicates
-from changeyard.llm.hard_negatives import mine_hard_negatives
 from changeyard.llm.infill import infill_digests, infill_examples
 from changeyard.llm.licenses import scan_licenses
 from changeyard.llm.metric_search import top_inner_products
@@ -54,17 +53,6 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
-def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
-    """Vectors of other labels that score nearly as high as the positives of every 50th vector.
-
-    Every seventh vector takes the next label, so that some labels are wrong, as in collected data.
-    """
-    vectors = read_table(spark, base, "embeddings")
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = vectors.withColumn("label", moved)
-    return mine_hard_negatives(vectors, vectors.filter("vec_id % 50 = 0"))
-
-
 def infill(spark: SparkSession, base: str) -> DataFrame:
     """Fill-in-the-middle examples of all documents, as digests of the output and of the text restored from it."""
     return infill_digests(infill_examples(read_table(spark, base, "documents")))
