@@ -25,13 +25,17 @@ from pyspark.sql.types import StructType
 
 from changeyard.llm.common import pick
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Possessive runs (++) match what greedy ones would, without keeping places to return to.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 # Words of the texts encoded together, different words contracted by one query, and
-# encoded words that a worker remembers.
-RUN_WORDS = 400_000
+# bytes of encoded words in each of the two generations that a worker remembers.
+RUN_WORDS = 300_000
 QUERY_WORDS = 30_000
-KNOWN_WORDS = 300_000
+KNOWN_BYTES = 40 << 20
+
+# A remembered word takes about this many bytes beside its text, ids and decoded bytes.
+WORD_OVERHEAD = 180
 
 # Words up to this many bytes contract one pair per step, which needs fewer joins;
 # longer ones contract all pairs of the lowest rank at once, which needs fewer steps.
@@ -87,12 +91,40 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r["value"].split() for r in rows if r["value"])}
 
 
+class _KnownWords:
+    """Encoded words in two generations, each bounded in bytes.
+
+    When the younger generation is full, it becomes the older one, whose words
+    are forgotten.  A word that is met again moves to the younger one, so common
+    words stay known however many rare ones pass.
+    """
+
+    def __init__(self, limit: int = KNOWN_BYTES):
+        self.limit, self.size = limit, 0
+        self.young: dict[str, tuple[bytes, bytes]] = {}
+        self.old: dict[str, tuple[bytes, bytes]] = {}
+
+    def add(self, word: str, coded: tuple[bytes, bytes]) -> None:
+        if self.size > self.limit:
+            self.young, self.old, self.size = {}, self.young, 0
+        self.young[word] = coded
+        self.size += WORD_OVERHEAD + len(word) + len(coded[0]) + len(coded[1])
+
+    def find(self, words: set[str]) -> dict[str, tuple[bytes, bytes]]:
+        """The known ones of these words."""
+        found = {w: self.young[w] for w in words if w in self.young}
+        again = {w: self.old[w] for w in words if w in self.old and w not in found}
+        for word, coded in again.items():
+            self.add(word, coded)
+        return found | again
+
+
 class _Codec:
     """The tables of one vocabulary in a worker's own DuckDB, and the words encoded so far."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known = _KnownWords()
         self.words = regex.compile(SPLIT)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
@@ -129,16 +161,17 @@ class _Codec:
             for a, b, text in zip([0, *ends], ends, found["decoded"].to_pylist()):
                 yield flat[a:b], text.encode("latin-1")
 
-    def _learn(self, words: set[str]) -> list[str]:
-        """Encode the words that are not known yet; returns the long ones among them."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        words.difference_update(self.known)
-        long = [w for w in words if len(w.encode()) > SHORT_WORD]
-        short = list(words.difference(long))
-        self.known.update(zip(short, self._encode_words(short)))
-        self.known.update(zip(long, self._encode_words(long)))
-        return long
+    def _look_up(self, words: set[str]) -> dict[str, tuple[bytes, bytes]]:
+        """Ids and decoded bytes of every word; the short ones are remembered."""
+        coded = self.known.find(words)
+        new = words.difference(coded)
+        long = [w for w in new if len(w.encode()) > SHORT_WORD]  # of any length, and seldom seen again
+        short = list(new.difference(long))
+        for word, found in zip(short, self._encode_words(short)):
+            coded[word] = found
+            self.known.add(word, found)
+        coded.update(zip(long, self._encode_words(long)))
+        return coded
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
         """Ids and decoded bytes of each text, in runs that share their new words."""
@@ -147,12 +180,10 @@ class _Codec:
             run.append(self.words.findall(text or ""))
             size += len(run[-1])
             if size >= RUN_WORDS or i == len(texts) - 1:
-                long = self._learn(set().union(*run))
+                known = self._look_up(set().union(*run))
                 for words in run:
-                    coded = [self.known[w] for w in words]
+                    coded = [known[w] for w in words]
                     yield b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
-                for word in long:  # of any length, and seldom seen again
-                    del self.known[word]
                 run, size = [], 0
 
     def decode(self, ids: pa.Array) -> list[bytes]:

@@ -4,7 +4,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from changeyard.llm.byte_bpe import SPLIT, decode_ids, encode_texts
+from changeyard.llm.byte_bpe import _KnownWords, decode_ids, encode_texts
 from changeyard.llm.chat import LAYOUTS, format_chats, read_turns
 from changeyard.llm.licenses import TEMPLATES, scan_licenses
 from changeyard.llm.metric_search import top_inner_products
@@ -12,6 +12,17 @@ from changeyard.llm.quality import quality_filter
 from changeyard.llm.revisits import canonical_url, resolve_revisits
 
 
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def test_common_words_stay_known_in_bounded_memory():
+    known = _KnownWords(limit=20_000)
+    for i in range(5000):
+        assert i == 0 or known.find({"common"}) == {"common": (b"1", b"common")}
+        known.add(f"rare {i}" if i else "common", (b"1", b"common"))
+    assert len(known.young) + len(known.old) < 250 and known.find({"rare 1"}) == {}
+
+
 def test_encoding_equals_tiktoken_and_decodes(docs, ranks):
     reference = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     more = [(100, "it's  we'll \t\n\n b  c <|endoftext|> 12 "), (101, "日本語 😀😀"), (102, " " * 300 + "end"), (103, "ab" * 500)]
