@@ -26,6 +26,7 @@ from changeyard.llm.common import materialize, pick
 
 TREE_VECTORS = 8192
 PAGE_ENTRIES = 256
+FAN_OUT = 16
 QUERY_BLOCK = 2048
 SCALE = 256
 
@@ -103,11 +104,12 @@ def _build(table: pa.Table) -> pa.Table:
             pages[number] = dict(leaf=True, ids=ids[members], vectors=rows[members].tobytes(), radii=[],
                                  to_parent=distance)
             return number
-        centres = members[random.choice(len(members), 16, replace=False)]
+        # No more children than full pages need: small pages cost more to open than to scan.
+        centres = members[random.choice(len(members), min(FAN_OUT, -(-2 * len(members) // PAGE_ENTRIES)), replace=False)]
         nearest = np.argmin(np.stack([np.linalg.norm(points[members] - points[c], axis=1) for c in centres]), axis=0)
         groups = [members[nearest == i] for i in range(len(centres)) if (nearest == i).any()]
         if len(groups) == 1:  # equal points cannot be told apart by distance
-            groups = np.array_split(members, 16)
+            groups = np.array_split(members, FAN_OUT)
         middles = [points[g].mean(axis=0) for g in groups]
         radii = [np.linalg.norm(points[g] - m, axis=1).max() for g, m in zip(groups, middles)]
         children = [add(g, m) for g, m in zip(groups, middles)]
@@ -131,14 +133,20 @@ def _search(table: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     """The k best vectors of one tree for each query of one block."""
     if not table.num_rows or not asked.num_rows:
         return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
+    width, norm = table["width"][0].as_py(), table["norm"][0].as_py()
+    queries = _matrix(asked["vector"], width)
+    # Products are bounded by the lengths of both vectors; doubles hold them exactly below 2**53 and multiply faster.
+    longest = (queries.astype(float) ** 2).sum(axis=1).max()
+    number = np.float64 if norm * longest < 2.0 ** 104 else np.int64
+    queries = queries.astype(number)
     pages = {}
     for p in table.to_pylist():
         p["ids"], p["radii"], p["to_parent"] = np.array(p["ids"]), np.array(p["radii"]), np.array(p["to_parent"])
-        kind, width = (np.int64, p["width"]) if p["leaf"] else (np.float64, p["width"] + 1)
-        p["vectors"] = np.frombuffer(p["vectors"], kind).reshape(len(p["ids"]), width)
+        kind, columns = (np.int64, width) if p["leaf"] else (np.float64, width + 1)
+        p["vectors"] = np.frombuffer(p["vectors"], kind).reshape(len(p["ids"]), columns)
+        if p["leaf"]:
+            p["vectors"] = p["vectors"].astype(number)
         pages[p["page"]] = p
-    width, norm = pages[0]["width"], pages[0]["norm"]
-    queries = _matrix(asked["vector"], width)
     out = []
     for query_id, query in zip(asked["id"].to_pylist(), queries):
         out += [(query_id, -vec_id, score) for score, vec_id in _best(pages, query_id, query, width, norm, k)]
@@ -171,7 +179,7 @@ def _best(pages: dict[int, dict], query_id: int, query: np.ndarray, width: int,
                 use = scores >= found[0][0]
                 near, scores = near[use], scores[use]
             best = np.lexsort((page["ids"][near], -scores))[:k]
-            for score, vec_id in zip(scores[best].tolist(), page["ids"][near[best]].tolist()):
+            for score, vec_id in zip(scores[best].astype(np.int64).tolist(), page["ids"][near[best]].tolist()):
                 (heapq.heappush if len(found) < k else heapq.heappushpop)(found, (score, -vec_id))
             if len(found) == k:
                 reach = np.sqrt(max(0.0, square - 2.0 * found[0][0])) * (1 + 1e-9) + 1e-6
