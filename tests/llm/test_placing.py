@@ -41,6 +41,24 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, docs):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    texts = ["everywhere"] * 2000 + [f"copy {i % 100}" for i in range(2000)] + [f"single {i}" for i in range(2000)]
+    rows = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(6000))
+    assert set(collections.Counter(r.shard for r in rows).values()) == {750}
+    shards = collections.defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert [text for text, s in shards.items() if len(s) > 1] == ["everywhere"]
+
+
+def test_pairs_stay_together_when_nearly_all_rows_are_paired(spark):
+    texts = [f"pair {i // 2}" for i in range(1800)] + [f"single {i}" for i in range(200)]
+    rows = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert set(collections.Counter(r.shard for r in rows).values()) == {250}
+    assert len({(texts[r.doc_id], r.shard) for r in rows}) == 900 + 200
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(empty).count() == 0
