@@ -71,6 +71,15 @@ def captured_messages(change_log: DataFrame, tables: list[str]) -> DataFrame:
     return observe_decoding(decode(dedup_messages(route(change_log, tables))))
 
 
+def delivered_messages(change_log: DataFrame, tables: list[str]) -> DataFrame:
+    """Decoded messages of the captured tables, redelivered copies included.
+
+    For readers that keep one row per key: copies are equal, so they cannot
+    change the result, and no message body is shuffled to remove them.
+    """
+    return observe_decoding(decode(route(change_log, tables)))
+
+
 def split_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(messages that decode, rejects with their reason)."""
     good = decoded.filter(F.col("reason").isNull())
@@ -206,7 +215,7 @@ def event_time(ts_ms: Column) -> Column:
 
 
 __all__ = [
-    "route", "dedup_messages", "decode", "captured_messages", "split_malformed", "rejects",
+    "route", "dedup_messages", "decode", "captured_messages", "delivered_messages", "split_malformed", "rejects",
     "reject_counts", "after_images", "drop_empty_images", "image_rows", "extract_rows",
     "source_snapshot", "encode_events", "event_keys", "event_time",
 ]

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changeyard.functions.time import instant_literal
 from changeyard.operators import cdc
 from changeyard.schemas import SPECS, TableSpec
 from changeyard.sources import tables
@@ -33,10 +35,19 @@ def decoded_messages(spark: SparkSession, base: str) -> DataFrame:
     return cdc.captured_messages(tables.change_log(spark, base), captured_names(spark, base))
 
 
-def versions(spark: SparkSession, base: str, spec: TableSpec, decoded: DataFrame | None = None) -> DataFrame:
-    """All versions of one table: extract rows (``_lsn`` -1) and non-empty after-images."""
-    decoded = decoded if decoded is not None else decoded_messages(spark, base)
-    return cdc.extract_rows(tables.extract(spark, base, spec), spec).unionByName(cdc.image_rows(decoded, spec))
+def versions(spark: SparkSession, base: str, spec: TableSpec, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Versions of one table: extract rows (``_lsn`` -1) and non-empty after-images, copies included.
+
+    With ``as_of``, only messages that reached the broker before it.  Topic and
+    time are filtered in the scan, so messages of other tables and later ones
+    are never decoded.
+    """
+    log = tables.change_log(spark, base)
+    if as_of is not None:
+        log = log.filter(F.col("timestamp") < instant_literal(as_of))
+    names = [name for name in captured_names(spark, base) if name == spec.name]
+    images = cdc.image_rows(cdc.delivered_messages(log, names), spec)
+    return cdc.extract_rows(tables.extract(spark, base, spec), spec).unionByName(images)
 
 
 def spec(name: str) -> TableSpec:

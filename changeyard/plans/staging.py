@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.time import as_datetime
 from changeyard.operators import facts, staging
-from changeyard.plans.common import DEFAULT_AS_OF, decoded_messages, spec, versions
+from changeyard.plans.common import DEFAULT_AS_OF, spec, versions
 from changeyard.session import join, new_workspace
 from changeyard.sources.store import TableStore
 
 
-def staged(spark: SparkSession, base: str, table: str, as_of=DEFAULT_AS_OF, decoded=None) -> DataFrame:
+def staged(spark: SparkSession, base: str, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One table staged as of ``as_of`` from its extract and captured changes."""
     s = spec(table)
-    return staging.stage(versions(spark, base, s, decoded), s, as_of)
+    return staging.stage(versions(spark, base, s, as_of), s, as_of)
 
 
 def stage_customers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -35,17 +35,15 @@ def stage_transactions(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> D
 
 def fact_enrich(spark: SparkSession, base: str, as_of="2025-03-01") -> DataFrame:
     """Every staged transaction with the owning customer of its current account."""
-    decoded = decoded_messages(spark, base)
-    txns = staged(spark, base, "transactions", as_of, decoded)
-    accounts = staged(spark, base, "accounts", as_of, decoded)
+    txns = staged(spark, base, "transactions", as_of)
+    accounts = staged(spark, base, "accounts", as_of)
     return facts.enrich_transactions(txns, accounts, as_of)
 
 
 def transaction_owner(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which customer made each transaction, from current staged transactions and accounts."""
-    decoded = decoded_messages(spark, base)
-    txns = staged(spark, base, "transactions", as_of, decoded)
-    accounts = staged(spark, base, "accounts", as_of, decoded)
+    txns = staged(spark, base, "transactions", as_of)
+    accounts = staged(spark, base, "accounts", as_of)
     return txns.join(accounts.select("account_id", "customer_id"), "account_id", "left") \
         .select("transaction_id", "account_id", "customer_id")
 
@@ -56,9 +54,8 @@ def transfer_counterparty_orphans(spark: SparkSession, base: str, as_of=DEFAULT_
     The unknown-account test is a left anti join on ``related_account_id``;
     the other three issues are row-local.
     """
-    decoded = decoded_messages(spark, base)
-    txns = staged(spark, base, "transactions", as_of, decoded)
-    accounts = staged(spark, base, "accounts", as_of, decoded).select(F.col("account_id").alias("related_account_id"))
+    txns = staged(spark, base, "transactions", as_of)
+    accounts = staged(spark, base, "accounts", as_of).select(F.col("account_id").alias("related_account_id"))
     related = F.col("related_account_id")
     is_transfer = F.col("transaction_type") == "TRANSFER"
     local = txns.select("transaction_id", F.explode(F.array_compact(F.array(
@@ -78,13 +75,12 @@ def keyed_upsert(spark: SparkSession, base: str, target_as_of="2025-03-01", delt
     or whose status changed.  The upsert writes a new version of the target in
     which delta rows replace their keys and every untouched row is kept.
     """
-    decoded = decoded_messages(spark, base)
     store = TableStore(spark, join(new_workspace(spark, "upsert"), "target"))
     cols = ["transaction_id", "status", "transaction_time", "load_timestamp"]
-    first = store.write("transactions", staged(spark, base, "transactions", target_as_of, decoded).select(*cols), 1)
+    first = store.write("transactions", staged(spark, base, "transactions", target_as_of).select(*cols), 1)
     store.log_run(1, as_datetime(target_as_of), {"transactions": first}, {})
     target = store.current("transactions")
-    later = staged(spark, base, "transactions", delta_as_of, decoded).select(*cols)
+    later = staged(spark, base, "transactions", delta_as_of).select(*cols)
     known = target.select("transaction_id", F.col("status").alias("_old"), F.lit(True).alias("_known"))
     delta = (later.join(known, "transaction_id", "left")
              .filter(F.col("_known").isNull() | ~F.col("status").eqNullSafe(F.col("_old")))

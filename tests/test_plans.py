@@ -16,3 +16,11 @@ def test_plan_shape(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_staging_reads_one_topic_up_to_its_time_and_shuffles_no_bodies(spark, small):
+    plan = staging.stage_transactions(spark, small, "2025-03-01")._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "Scan parquet" in line and "topic" in line)
+    assert "LessThan(timestamp" in scan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(id" in exchanges[0]
