@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.time import millis_to_utc
 from changeyard.operators import restore, scd2
+from changeyard.operators.round_trips import round_trips
 from changeyard.operators.windows import carry_forward_by_key
 from changeyard.plans.common import CAPTURE_START, DEFAULT_AS_OF, decoded_messages
 from changeyard.plans.staging import staged
@@ -63,9 +64,8 @@ def month_end_balances(months: DataFrame, changes: DataFrame, accounts: DataFram
 
 def monthly_statements(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per account and month: completed deposits, withdrawals, transfers out and in, and the balance at month end."""
-    decoded = decoded_messages(spark, base)
-    totals = monthly_totals(account_entries(staged(spark, base, "transactions", as_of, decoded)))
-    return month_end_balances(totals, restore.row_changes(decoded, [ACCOUNTS]), tables.extract(spark, base, ACCOUNTS),
+    totals = monthly_totals(account_entries(staged(spark, base, "transactions", as_of)))
+    return month_end_balances(totals, restore.row_changes(decoded_messages(spark, base), [ACCOUNTS]), tables.extract(spark, base, ACCOUNTS),
                               CAPTURE_START.date())
 
 
@@ -84,3 +84,9 @@ def customer_transfer_flows(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     txns = staged(spark, base, "transactions", as_of)
     transfers = txns.filter("transaction_type = 'TRANSFER' AND status = 'COMPLETED' AND related_account_id IS NOT NULL")
     return transfer_flows(transfers, built_warehouse(spark, base).table("account_history"))
+
+
+def round_trip_transfers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Completed transfers that bring money back to where it left within 30 days, a sign of laundering."""
+    txns = staged(spark, base, "transactions", as_of)
+    return round_trips(txns.filter("transaction_type = 'TRANSFER' AND status = 'COMPLETED'"))
