@@ -12,7 +12,6 @@ from changeyard.streaming.capture import _trigger, upsert_sink
 
 EVENT_COUNT_KEYS = ["table_name", "op", "window_start"]
 LATEST_KEYS = ["table_name", "id"]
-PROGRESS_KEYS = ["topic", "partition"]
 
 
 def event_counts(decoded: DataFrame, window: str = "1 hour", lateness: str = "24 hours") -> DataFrame:
@@ -49,20 +48,6 @@ def latest_state(decoded: DataFrame) -> DataFrame:
             .select(*LATEST_KEYS, F.col("_best._lsn").alias("_lsn"), F.col("_best.created_at").alias("created_at")))
 
 
-def partition_progress(decoded: DataFrame, landed_tables: list[str]) -> DataFrame:
-    """Per topic partition: last offset seen, messages, rejects and landed messages.
-
-    Messages arriving here are already distinct, so plain counts are
-    distinct offsets.  State holds one row per topic partition.
-    """
-    landed = F.col("reason").isNull() & F.col("has_image") & F.col("table_name").isin(list(landed_tables))
-    return (decoded.groupBy(*PROGRESS_KEYS)
-            .agg(F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"),
-                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-                 F.count_if(landed).alias("landed"))
-            .withColumn("dropped", F.col("messages") - F.col("rejected") - F.col("landed")))
-
-
 def start_upserts(agg: DataFrame, target: str, checkpoint: str, keys: list[str],
                   trigger: dict | None = None) -> StreamingQuery:
     """Run an aggregation in update mode into an idempotent upsert sink."""
