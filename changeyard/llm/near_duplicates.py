@@ -23,6 +23,7 @@ Texts with equal sets are handled as one from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,9 @@ PARITY_BITS = 2048
 WIDE_BITS = 16384
 WIDE_FROM = 2048
 
+# Words of 64 bits in the short sketches that are compared first.
+FOLDED_WORDS = 4
+
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group near-duplicate texts: one row per row of ``docs``.
@@ -363,25 +367,34 @@ def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _may_link() -> Column:
-    """Whether sets ``one`` and ``two`` can be linked by their sizes and sketches."""
-    sizes = F.col("one.size") + F.col("two.size")
-    apart = sum(F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("two.parity")[i]))
-                for i in range(PARITY_BITS // 64))
-    wide = F.aggregate(F.zip_with("one.wide", "two.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda total, x: total + x)
-    return ((4 * F.least("one.size", "two.size") >= 3 * F.greatest("one.size", "two.size"))
-            & (7 * apart <= sizes) & F.coalesce(7 * wide <= sizes, F.lit(True)))
+def _apart(sketch: str, words: int) -> Column:
+    """In how many places the parity sketches of ``one`` and ``two`` differ."""
+    return sum(F.bit_count(F.col(f"one.{sketch}")[i].bitwiseXOR(F.col(f"two.{sketch}")[i])) for i in range(words))
+
+
+def _folded() -> Column:
+    """The parity sketch folded to FOLDED_WORDS words: that of the same set with fewer places."""
+    words = [F.col("parity")[i] for i in range(PARITY_BITS // 64)]
+    return F.array(*[reduce(Column.bitwiseXOR, words[i::FOLDED_WORDS]) for i in range(FOLDED_WORDS)])
 
 
 def _possible_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs (a, b) that share a segment and that sizes and sketches do not rule out."""
-    members = members.withColumn("short", F.hash("bucket"))
-    shared = members.groupBy("owner").agg(F.collect_set("short").alias("buckets"))
-    members = members.join(sketches.join(shared, "owner"), "owner")
+    """All pairs (a, b) that share a segment and that sizes and sketches do not rule out.
+
+    Texts can meet in many segments, so there they are compared by size and
+    folded sketch only.  Full sketches are looked up once for each pair left.
+    """
+    members = members.join(sketches.select("owner", "size", _folded().alias("folded")), "owner")
     one, two = members.alias("one"), members.alias("two")
-    # Texts can meet in many buckets; only the first of these gives the pair.
-    first = F.col("one.short") == F.array_min(F.array_intersect("one.buckets", "two.buckets"))
-    wanted = (F.col("one.owner") < F.col("two.owner")) & _may_link() & first
-    return (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & wanted)
-            .select(F.col("one.owner").alias("a"), F.col("two.owner").alias("b")).distinct())
+    sizes = F.col("one.size") + F.col("two.size")
+    wanted = ((F.col("one.owner") < F.col("two.owner"))
+              & (4 * F.least("one.size", "two.size") >= 3 * F.greatest("one.size", "two.size"))
+              & (7 * _apart("folded", FOLDED_WORDS) <= sizes))
+    pairs = (one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & wanted)
+             .select(F.col("one.owner").alias("a"), F.col("two.owner").alias("b")).distinct())
+
+    wide = F.aggregate(F.zip_with("one.wide", "two.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, x: total + x)
+    near = (7 * _apart("parity", PARITY_BITS // 64) <= sizes) & F.coalesce(7 * wide <= sizes, F.lit(True))
+    return (pairs.join(sketches.alias("one"), F.col("a") == F.col("one.owner"))
+            .join(sketches.alias("two"), F.col("b") == F.col("two.owner")).filter(near).select("a", "b"))
