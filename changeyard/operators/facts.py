@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.functions.time import ntz_literal
@@ -12,6 +12,9 @@ from changeyard.functions.time import ntz_literal
 FACT_COLUMNS = ["transaction_id", "account_id", "customer_id", "amount", "related_account_id", "status",
                 "transaction_type", "transaction_time", "load_timestamp"]
 
+# So many keys may be sent to every task to look them up in a fact.
+SENT_KEYS = 500_000
+
 
 def fact_state(fact: DataFrame | None, time_col: str = "transaction_time") -> tuple[int, dt.datetime | None]:
     """(row count, greatest non-null time) of a fact table; (0, None) when it is absent.
@@ -49,6 +52,7 @@ def enrich_transactions(txns: DataFrame, accounts: DataFrame, as_of) -> DataFram
     """Left-join staged transactions to current staged accounts for ``customer_id``.
 
     No transaction is dropped; a missing account leaves ``customer_id`` NULL.
+    Columns of ``txns`` starting with ``_`` are carried along.
     The accounts side is not forced to broadcast because it grows with the
     data; Spark broadcasts it when its measured size allows, and adaptive
     execution splits a hot account's partition otherwise.
@@ -57,7 +61,8 @@ def enrich_transactions(txns: DataFrame, accounts: DataFrame, as_of) -> DataFram
     joined = txns.drop("load_timestamp").join(owners, "account_id", "left")
     return joined.select(
         "transaction_id", "account_id", "customer_id", "amount", "related_account_id", "status",
-        "transaction_type", "transaction_time", ntz_literal(as_of).alias("load_timestamp"))
+        "transaction_type", "transaction_time", ntz_literal(as_of).alias("load_timestamp"),
+        *[c for c in txns.columns if c.startswith("_")])
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, key: str | list[str]) -> DataFrame:
@@ -69,19 +74,23 @@ def upsert(target: DataFrame | None, delta: DataFrame, key: str | list[str]) ->
     return kept.unionByName(delta.select(*target.columns))
 
 
-def mark_replacements(delta: DataFrame, target: DataFrame | None, key: str, seq: int, keys: DataFrame | None = None) -> DataFrame:
+def mark_replacements(delta: DataFrame, target: DataFrame | None, key: str, seq: int, maybe: Column | None = None) -> DataFrame:
     """Rows that run ``seq`` adds, with ``_seq`` and whether each ``_replaces`` one that ``target`` holds.
 
-    ``keys`` may name the only keys that ``delta`` can hold, so that the lookup
-    touches little of the target.
+    ``maybe`` may tell which rows the target can hold at all.  Only their keys are
+    looked up, and while they are few the target is not shuffled.
     """
+    delta = delta.withColumns({"_seq": F.lit(seq).cast("long"), "_replaces": F.lit(False)})
     if target is None:
-        return delta.withColumns({"_seq": F.lit(seq).cast("long"), "_replaces": F.lit(False)})
-    known = target.select(key)
-    if keys is not None:
-        known = known.join(keys, key, "left_semi")
-    marked = delta.join(known.distinct().withColumn("_known", F.lit(True)), key, "left")
-    return marked.select(*delta.columns, F.lit(seq).cast("long").alias("_seq"), F.col("_known").isNotNull().alias("_replaces"))
+        return delta
+    asked = delta if maybe is None else delta.filter(maybe)
+    n = asked.count()
+    if not n:
+        return delta
+    sized = F.broadcast if n <= SENT_KEYS else lambda keys: keys
+    held = target.select(key).join(sized(asked.select(key)), key, "left_semi").distinct().withColumn("_held", F.lit(True))
+    marked = asked.join(sized(held), key, "left").withColumn("_replaces", F.col("_held").isNotNull()).select(*delta.columns)
+    return marked if maybe is None else marked.unionByName(delta.filter(~maybe))
 
 
 def live_rows(rows: DataFrame, key: str) -> DataFrame:

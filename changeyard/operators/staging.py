@@ -65,6 +65,32 @@ def typed(latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     return latest.select(*cols, ntz_literal(as_of).alias("load_timestamp"), *carried)
 
 
+def stage_runs(versions: DataFrame, spec: TableSpec, runs: list[tuple[int, dt.datetime]]) -> DataFrame:
+    """What each of several runs stages, computed in one pass.
+
+    ``runs`` are numbers and times in ascending order.  One row per key and run
+    before which a version of the key arrived, with the staged columns except
+    ``load_timestamp``; the row holds from run ``_run`` until before run
+    ``_run_until`` (NULL for the last), and ``_run_before`` tells whether an
+    earlier one of the runs staged the key already.  A hot key shrinks to one row per
+    run in every map task.
+    """
+    (first, start), *later = runs
+    run = F.when(F.col("_ts").isNull() | (F.col("_ts") < instant_literal(start)), first)
+    for number, time in later:
+        run = run.when(F.col("_ts") < instant_literal(time), number)
+    arrived = versions.withColumn("_run", run).filter("_run IS NOT NULL").withColumn("_created", parse_iso_utc(F.col("created_at")))
+    needed = [c for c in spec.landing_columns if c != "created_at"] + ["_created"]
+    best = latest_per_key(arrived.select(*needed, "_lsn", "_run"), [spec.key, "_run"], version_order(spec))
+    rank = F.struct(F.col("_created").isNull(), "_created", "_lsn", *spec.tie_breaks)
+    row = F.struct(*needed)
+    by_run = Window.partitionBy(spec.key).orderBy("_run")
+    so_far = F.max(F.struct(rank.alias("rank"), row.alias("row"))).over(by_run.rowsBetween(Window.unboundedPreceding, 0))
+    latest = best.select("_run", F.lead("_run").over(by_run).alias("_run_until"),
+                         F.lag("_run").over(by_run).isNotNull().alias("_run_before"), so_far.alias("_best"))
+    return typed(latest.select("_best.row.*", "_run", "_run_until", "_run_before"), spec, start).drop("load_timestamp")
+
+
 def stage(versions: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Staged rows of one table as of ``as_of``: one per id, typed and stamped."""
     return typed(latest_versions(versions, spec, as_of), spec, as_of)

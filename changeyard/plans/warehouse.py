@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal, parse_iso_utc
+from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal
 from changeyard.operators import cdc, facts, marts, scd2, staging
 from changeyard.plans.common import FIRST_RUN, LAST_RUN, captured_names
 from changeyard.schemas import ACCOUNT_CHECKS, ACCOUNTS, CUSTOMER_CHECKS, CUSTOMERS, SPECS
@@ -61,21 +62,12 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.inputs = inputs
         self.checks = checks or {"customers": list(CUSTOMER_CHECKS), "accounts": list(ACCOUNT_CHECKS)}
+        self.staged_runs: dict[str, DataFrame] = {}
 
     def staged(self, name: str, as_of) -> DataFrame:
         """Full staging of a table as of ``as_of``."""
         return staging.stage(self.inputs[name], SPECS[name], as_of)
 
-    def staged_keys(self, name: str, as_of, keys: DataFrame) -> DataFrame:
-        """Staging as of ``as_of`` restricted to the ids in ``keys`` (one column ``id``).
-
-        A semi join keeps every version of those ids, so each one's winner is
-        exactly its full-staging row; the per-key ranking then only touches
-        the keys that can matter.
-        """
-        spec = SPECS[name]
-        return staging.stage(self.inputs[name].join(keys, spec.key, "left_semi"), spec, as_of)
-
     def arrived_keys(self, name: str, since, until) -> DataFrame:
         """Ids with a version whose message reached the broker in [since, until).
 
@@ -90,6 +82,37 @@ class Warehouse:
                   & (F.col("_ts") >= instant_literal(since)) & (F.col("_ts") < instant_literal(until)))
         return v.filter(window).select(SPECS[name].key).distinct()
 
+    def stage_runs(self, plan: list[tuple[int, dt.datetime]], last: dict | None) -> None:
+        """Stage every table for all runs of ``plan`` (numbers and times), which follow the run ``last``.
+
+        One pass per table finds what each run stages anew, stored by run, so a
+        series reads and shuffles the versions once and not once a run.  After an
+        earlier run only keys with new versions are staged, except accounts,
+        which any transaction may refer to.
+        """
+        follows = last is not None and plan[0][1] > last["as_of"]
+        runs = [(last["seq"], last["as_of"]), *plan] if follows else plan
+        folder = join(self.store.root, "staged", f"{plan[0][0]:06d}-{uuid.uuid4().hex[:8]}")
+
+        def stage(name: str) -> DataFrame:
+            versions, spec = self.inputs[name], SPECS[name]
+            if follows and name != ACCOUNTS.name:
+                arrived = self.arrived_keys(name, last["as_of"], plan[-1][1])
+                versions = versions.join(arrived, spec.key, "left_semi")
+            rows = staging.stage_runs(versions, spec, runs)
+            rows.write.partitionBy("_run").parquet(join(folder, name))
+            return self.spark.read.schema(rows.schema).parquet(join(folder, name))
+
+        with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+            self.staged_runs = dict(zip(SPECS, pool.map(stage, SPECS)))
+
+    def staged_anew(self, name: str, seq: int, as_of, follows: bool) -> DataFrame:
+        """Staged rows of the keys that got a version since the run before ``seq``; of all keys in a first run."""
+        rows = self.staged_runs[name].filter(F.col("_run") == seq)
+        if follows:
+            rows = rows.filter(F.col(SPECS[name].staged_key).isNotNull())
+        return rows.select(*SPECS[name].staged_columns, ntz_literal(as_of).alias("load_timestamp"), "_run_before")
+
     # -- the three independent chains of a refresh ------------------------
     # Each takes the state its previous run left (table folders, statistics
     # and run time, or None before the first run) and returns the tables and
@@ -100,25 +123,28 @@ class Warehouse:
         """One SCD2 step of a history, then its mart.  Only the versions that the run opens are written to the history.
 
         Only keys whose versions arrived since the previous run can change
-        their staged row, so an incremental run stages just those keys; keys
-        left out of the step stay as they are, which is what an unchanged key
-        does.  The first run, or a run not after the previous one, stages
-        everything.
+        their staged row, so a run compares just those keys with the history;
+        keys left out of the step stay as they are, which is what an unchanged key
+        does.  The first run, or a run not after the previous one, takes
+        everything.  The mart is replaced by its last state with the new versions.
         """
         spec, key = HISTORIES[name]
         parts, stats = (state["tables"].get(name, []), state["stats"]) if state else ([], {})
-        keys = None
-        if parts and as_of > state["as_of"]:
-            arrived = self.arrived_keys(spec.name, state["as_of"], as_of)
-            staged, keys = self.staged_keys(spec.name, as_of, arrived), arrived.select(F.col(spec.key).cast("string").alias(key))
-        else:
-            staged = self.staged(spec.name, as_of)
-        opened = scd2.opened_versions(self.store.read_parts(parts), staged, key, self.checks[spec.name], as_of, keys)
+        follows = bool(parts) and as_of > state["as_of"]
+        staged = self.staged_anew(spec.name, seq, as_of, follows).drop("_run_before")
+        opened = scd2.opened_versions(self.store.read_parts(parts), staged, key, self.checks[spec.name], as_of,
+                                      staged.select(key) if follows else None)
         obs = Observation(f"{name}_{seq}")
         opened = opened.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("change") == "new").alias("new"))
-        parts = self.store.add_part(name, parts, opened.drop("change"), seq)
-        history = scd2.with_validity(self.store.read_parts(parts), key)
-        mart_path, mm = write_observed(self.store, mart_name, build_mart(history), seq, [F.count(F.lit(1)).alias("rows")])
+        opened = opened.drop("change")
+        parts = self.store.add_part(name, parts, opened, seq)
+        if follows:
+            written = self.spark.read.schema(opened.schema).parquet(self.store.table_path(name, seq))
+            added = build_mart(written.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")))
+            mart = marts.after_run(self.store.read_path(state["tables"][mart_name]), added, key, as_of)
+        else:
+            mart = build_mart(scd2.with_validity(self.store.read_parts(parts), key))
+        mart_path, mm = write_observed(self.store, mart_name, mart, seq, [F.count(F.lit(1)).alias("rows")])
         return ({name: parts, mart_name: mart_path},
                 {f"{name}_rows": stats.get(f"{name}_rows", 0) + obs.get["rows"],
                  f"{name}_open": stats.get(f"{name}_open", 0) + obs.get["new"], f"{mart_name}_rows": mm["rows"]})
@@ -129,31 +155,22 @@ class Warehouse:
         A transaction's staged row changes only when a new version arrives,
         and the mark only rises, so a transaction not taken (or already taken)
         by the previous run can only be taken now if a version of it arrived
-        since.  Just those transactions are staged, and just the accounts they
-        reference.  An absent or empty fact is a first run and takes
-        everything; a run not after the previous one stages everything.
+        since.  Just those transactions are read, and only those that an earlier
+        run staged are looked up in the fact.  An absent or empty fact is a first run and takes
+        everything; a run not after the previous one looks at everything.
         """
         stats = state["stats"] if state else {}
-        parts, keys = state["tables"].get("transaction_fact", []) if state else [], None
+        parts = state["tables"].get("transaction_fact", []) if state else []
+        follows = bool(parts) and as_of > state["as_of"]
         first_run = not stats.get("transaction_fact_rows")
         mark = stats.get("transaction_fact_mark")
         mark = as_datetime(mark) if isinstance(mark, str) else mark
-        if first_run:
-            txns = self.staged("transactions", as_of)
-        elif mark is None:
-            txns = self.staged("transactions", as_of).limit(0)
-        elif as_of > state["as_of"]:
-            arrived = self.arrived_keys("transactions", state["as_of"], as_of)
-            txns, keys = self.staged_keys("transactions", as_of, arrived), arrived.select(F.col("id").cast("string").alias("transaction_id"))
-        else:
-            versions = staging.visible_versions(self.inputs["transactions"], as_of)
-            newer = versions.filter(parse_iso_utc(F.col("created_at")) > ntz_literal(mark)).select("id").distinct()
-            txns = self.staged_keys("transactions", as_of, newer)
-        taken = facts.newer_than(txns, mark, first_run)
-        owners = taken.select(F.col("account_id").cast("bigint").alias("id")).distinct()
-        accounts = self.staged_keys("accounts", as_of, owners)
-        delta = facts.enrich_transactions(taken, accounts, as_of)
-        delta = facts.mark_replacements(delta.select(*facts.FACT_COLUMNS), self.store.read_parts(parts), "transaction_id", seq, keys)
+        taken = facts.newer_than(self.staged_anew("transactions", seq, as_of, follows and not first_run), mark, first_run)
+        taken = facts.mark_replacements(taken, self.store.read_parts(parts), "transaction_id", seq,
+                                        F.col("_run_before") if follows else None)
+        accounts = self.staged_runs["accounts"].filter(
+            (F.col("_run") <= seq) & (F.col("_run_until").isNull() | (F.col("_run_until") > seq)))
+        delta = facts.enrich_transactions(taken.drop("_run_before"), accounts, as_of)
         obs = Observation(f"transaction_fact_{seq}")
         delta = delta.observe(obs, F.count_if(~F.col("_replaces")).alias("added"), F.max("transaction_time").alias("mark"))
         parts = self.store.add_part("transaction_fact", parts, delta, seq)
@@ -181,6 +198,7 @@ class Warehouse:
         as_of = as_datetime(as_of)
         prev = self.store.last_run()
         seq = (prev["seq"] + 1) if prev else 1
+        self.stage_runs([(seq, as_of)], prev)
         tables, stats = {}, {}
         with ThreadPoolExecutor(max_workers=3) as pool:
             futures = [pool.submit(fn, prev, as_of, seq) for fn in self.chains().values()]
@@ -209,6 +227,7 @@ class Warehouse:
             return self.store.runs()
         first_seq = (prev["seq"] + 1) if prev else 1
         plan = [(first_seq + i, t) for i, t in enumerate(pending)]
+        self.stage_runs(plan, prev)
         results = {name: {} for name in self.chains()}
         errors = []
         cond = threading.Condition()
@@ -279,7 +298,7 @@ def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataF
         if batch["seq"] in written:
             continue
         log = spark.read.parquet(*batch["files"]) if batch["files"] else source_tables.change_log(spark, base)
-        versions = cdc.all_image_rows(cdc.captured_messages(log, captured_names(spark, base)), specs)
+        versions = cdc.all_image_rows(cdc.delivered_messages(log, captured_names(spark, base)), specs)
         for s in specs if not written else []:
             rows = cdc.extract_rows(source_tables.extract(spark, base, s), s)
             versions = versions.unionByName(rows.withColumn("table_name", F.lit(s.name)), allowMissingColumns=True)

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from changeyard.functions.time import daily_runs
+from changeyard.operators.marts import account_mart
 from changeyard.plans.warehouse import open_warehouse
 from changeyard.session import join, new_workspace
 from tests.rowwise import decode, latest, versions
@@ -113,3 +114,19 @@ def test_end_of_day_snapshot_matches_point_lookups(built):
             expected[(r["account_id"], day.date(), r["balance"])] += 1
         day += dt.timedelta(days=1)
     assert got == expected
+
+
+def test_a_series_reads_the_versions_once(spark, odd, built, monkeypatch):
+    wh = open_warehouse(spark, odd, root=join(new_workspace(spark, "t-once"), "wh"))
+    stage = wh.stage_runs
+
+    def stage_and_forget(plan, last):
+        stage(plan, last)
+        wh.inputs = {}
+    monkeypatch.setattr(wh, "stage_runs", stage_and_forget)
+    wh.run_series(RUNS[:3])
+    for name in ("account_history", "transaction_fact", "account_mart"):
+        expected = built.table(name, as_of=RUNS[2])
+        assert collections.Counter(map(tuple, wh.table(name).collect())) == collections.Counter(map(tuple, expected.collect())), name
+    mart = account_mart(wh.table("account_history"))
+    assert collections.Counter(map(tuple, wh.table("account_mart").collect())) == collections.Counter(map(tuple, mart.collect()))
