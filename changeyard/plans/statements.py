@@ -15,6 +15,7 @@ from changeyard.plans.common import CAPTURE_START, DEFAULT_AS_OF, decoded_messag
 from changeyard.plans.staging import staged
 from changeyard.plans.warehouse import built_warehouse
 from changeyard.schemas import ACCOUNTS
+from changeyard.session import join, new_workspace
 from changeyard.sources import tables
 
 ENTRIES = ["deposits", "withdrawals", "transfers_out", "transfers_in"]
@@ -81,9 +82,13 @@ def transfer_flows(transfers: DataFrame, history: DataFrame) -> DataFrame:
 
 def customer_transfer_flows(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Who pays whom: number, amount and first and last time of completed transfers between customers."""
-    txns = staged(spark, base, "transactions", as_of)
-    transfers = txns.filter("transaction_type = 'TRANSFER' AND status = 'COMPLETED' AND related_account_id IS NOT NULL")
-    return transfer_flows(transfers, built_warehouse(spark, base).table("account_history"))
+    wh = built_warehouse(spark, base)
+    transfers = wh.staged("transactions", as_of).filter(
+        "transaction_type = 'TRANSFER' AND status = 'COMPLETED' AND related_account_id IS NOT NULL")
+    # The lookups of both owners read the transfers several times, so they are staged once and stored.
+    path = join(new_workspace(spark, "flows"), "transfers")
+    transfers.select("account_id", "related_account_id", "transaction_time", "amount").write.parquet(path)
+    return transfer_flows(spark.read.parquet(path), wh.table("account_history"))
 
 
 def round_trip_transfers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -4,9 +4,12 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeyard.functions.time import daily_runs
+from changeyard.operators import cdc
 from changeyard.operators.marts import account_mart
+from changeyard.plans import statements
 from changeyard.plans.warehouse import open_warehouse
 from changeyard.session import join, new_workspace
 from tests.rowwise import decode, latest, versions
@@ -130,3 +133,14 @@ def test_a_series_reads_the_versions_once(spark, odd, built, monkeypatch):
         assert collections.Counter(map(tuple, wh.table(name).collect())) == collections.Counter(map(tuple, expected.collect())), name
     mart = account_mart(wh.table("account_history"))
     assert collections.Counter(map(tuple, wh.table("account_mart").collect())) == collections.Counter(map(tuple, mart.collect()))
+
+
+def test_transfer_flows_decode_no_messages_again(spark, odd, built, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the warehouse holds the decoded versions")
+    monkeypatch.setattr(statements, "built_warehouse", lambda *_: built)
+    monkeypatch.setattr(cdc, "decode", refuse)
+    flows = statements.customer_transfer_flows(spark, odd).agg(F.sum("transfers")).first()[0]
+    transfers = built.staged("transactions", RUNS[-1]).filter(
+        "transaction_type = 'TRANSFER' AND status = 'COMPLETED' AND related_account_id IS NOT NULL")
+    assert flows == transfers.count() > 0
