@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +47,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, column: str, name: str) -> Iterator[DataFrame]:
+    """Write ``df`` to a fresh shared folder in buckets of ``column`` and read it back while the context lasts.
+
+    Joins and groupings by that column then leave the rows where they are.  The
+    table is known to the session only for that time; its files stay.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    table = "bucketed_" + uuid.uuid4().hex
+    # With fewer buckets than shuffle partitions Spark may prefer to move the rows.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table, format="parquet")
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], spread: str, name: str = "row_index",
                 size: Column | None = None, before: str | None = None) -> DataFrame:
     """Number the rows of every key from 0 without gaps, a hot key in many tasks.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.llm.common import bit_table, materialize, pick
+from changeyard.llm.common import bit_table, bucketed, materialize, pick
 from changeyard.llm.shingles import mix, text_runs
 
 ORDER = 4
@@ -32,6 +32,9 @@ CHARACTERS = 0x110000
 # Bytes of text that are scored together.
 BATCH_BYTES = 8 << 20
 
+# Zstandard level of stored texts: they then take about three fifths of the room that Snappy needs.
+TEXT_COMPRESSION = 6
+
 # Share of trusted texts of a language that stays below its threshold.
 QUANTILE = 0.998
 
@@ -55,7 +58,7 @@ def quality_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUANTIL
                           .select("doc_id"), "trusted")
     seen = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     model = train_model(trusted_texts(docs, trusted.filter(seen)))
-    scores = materialize(_score(docs, model), "perplexities")
+    scores = _score(docs, model)
 
     known = scores.join(trusted.filter(~seen), "doc_id", "left_semi").filter("perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
@@ -181,23 +184,24 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the texts by the batch in which they are scored."""
+    """Pack texts that are scored together into one row, with the different runs in them."""
+    codec = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", TEXT_COMPRESSION))
     for rows in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        yield rows.append_column("batch", pa.array(size // BATCH_BYTES + secrets.randbits(62)))
-
-
-def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different runs of each batch of texts."""
-    for rows in batches:
-        number = np.asarray(rows["batch"])
-        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        parts = max(1, round(int(size[-1]) / BATCH_BYTES)) if len(size) else 0
+        cuts = [0, *(np.searchsorted(size, size[-1] * np.arange(1, parts) // parts) + 1).tolist(), len(size)] if parts else []
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
-                context, chars, _ = _different_runs(rows["text"].slice(start, end - start))
+                part = rows.slice(start, end - start)
+                context, chars, _ = _different_runs(part["text"])
+                order = np.lexsort((chars, context))  # neighbours are alike, so they take less room
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, part.schema, options=codec) as out:
+                    out.write_batch(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(chars), number[start])), pa.array(context), pa.array(chars)],
-                    ["batch", "context", "char"])
+                    [pa.array([secrets.randbits(62)]), pa.array([packed.getvalue().to_pybytes()], pa.binary()),
+                     pa.array([context[order]], pa.list_(pa.int64())), pa.array([chars[order]], pa.list_(pa.int64()))],
+                    ["batch", "rows", "contexts", "chars"])
 
 
 def _surprise(runs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -213,25 +217,33 @@ def _surprise(runs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> Data
 
 
 def _score(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Perplexity of every text: doc_id, lang, perplexity."""
-    texts = materialize(docs.select("doc_id", "lang", "text").mapInArrow(
-        _batched, "doc_id long, lang string, text string, batch long"), "text-batches")
-    wanted = materialize(texts.select("batch", "text").mapInArrow(_wanted, "batch long, context long, char long"),
-                         "wanted-runs")
-    known = wanted.join(_surprise(wanted.select("context", "char").distinct(), model), ["context", "char"])
-
-    def score(rows: pa.Table, runs: pa.Table) -> pa.Table:
-        keys = _keys(runs["context"].to_numpy(), runs["char"].to_numpy())
-        order = np.argsort(keys)
-        keys, bits = keys[order], runs["bits"].to_numpy()[order]
-        mean = np.full(rows.num_rows, np.nan)
-        for row, end, data, starts in text_runs(rows["text"]):
-            context, chars, starts = _runs(data, starts)
-            found = bits[np.searchsorted(keys, _keys(context, chars))]
-            total = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
-            lengths = np.diff(starts)
-            mean[row:end] = np.where(lengths > 0, (total[starts[1:]] - total[starts[:-1]]) / np.maximum(lengths, 1), np.nan)
-        return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], "perplexity": pa.array(2 ** mean, from_pandas=True)})
-
-    return texts.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(
-        score, "doc_id long, lang string, perplexity double")
+    """Perplexity of every text: doc_id, lang, perplexity.
+
+    The texts are stored once, packed, and stay where they are; only what is known
+    about their runs moves.
+    """
+    with bucketed(docs.select("doc_id", "lang", "text").mapInArrow(
+            _batched, "batch long, rows binary, contexts array<long>, chars array<long>"), "batch", "text-batches") as texts:
+        run = F.posexplode(F.arrays_zip(F.col("contexts").alias("context"), F.col("chars").alias("char"))).alias("place", "run")
+        wanted = texts.select(F.col("batch").alias("of"), run).select("of", "place", "run.context", "run.char")
+        known = (wanted.join(_surprise(wanted.select("context", "char").distinct(), model), ["context", "char"])
+                 .select("of", "place", "bits"))
+
+        def score(packed: pa.Table, runs: pa.Table) -> pa.Table:
+            keys = _keys(*(packed[name].combine_chunks().flatten().to_numpy() for name in ("contexts", "chars")))
+            bits = np.zeros(len(keys), np.float32)
+            bits[runs["place"].to_numpy()] = runs["bits"].to_numpy()
+            order = np.argsort(keys)
+            keys, bits = keys[order], bits[order]
+            rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_all()
+            mean = np.full(rows.num_rows, np.nan)
+            for row, end, data, starts in text_runs(rows["text"]):
+                context, chars, starts = _runs(data, starts)
+                found = bits[np.searchsorted(keys, _keys(context, chars))]
+                total = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
+                lengths = np.diff(starts)
+                mean[row:end] = np.where(lengths > 0, (total[starts[1:]] - total[starts[:-1]]) / np.maximum(lengths, 1), np.nan)
+            return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], "perplexity": pa.array(2 ** mean, from_pandas=True)})
+
+        return materialize(texts.select("batch", "rows", "contexts", "chars").groupBy("batch").cogroup(known.groupBy("of"))
+                           .applyInArrow(score, "doc_id long, lang string, perplexity double"), "perplexities")

@@ -5,6 +5,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from changeyard.llm.byte_bpe import _KnownWords, decode_ids, encode_texts
+from changeyard.llm.common import bucketed
 from changeyard.llm.chat import LAYOUTS, format_chats, read_turns
 from changeyard.llm.licenses import TEMPLATES, scan_licenses
 from changeyard.llm.metric_search import top_inner_products
@@ -130,3 +131,13 @@ def test_short_notices_and_licenses_of_one_family(spark):
             (4, header.format("Affero General")), (5, "All rights are reserved.")]
     found = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(1, "All rights reserved"), (2, "GPL-3.0"), (3, "LGPL-3.0"), (4, "AGPL-3.0")}
+
+
+def test_packed_texts_are_not_moved_for_scoring(spark):
+    with bucketed(spark.range(100).withColumn("text", F.lit("word")), "id", "stored") as stored:
+        scored = stored.groupBy("id").cogroup(spark.range(0, 100, 2).groupBy("id")).applyInArrow(
+            lambda texts, known: texts.select(["id"]).slice(0, known.num_rows), "id long")
+        assert sorted(r.id for r in scored.collect()) == list(range(0, 100, 2))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 2 and not [x for x in plan.splitlines() if "Exchange" in x and "text" in x]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
