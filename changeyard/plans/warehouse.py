@@ -33,7 +33,7 @@ from changeyard.plans.common import FIRST_RUN, LAST_RUN, captured_names
 from changeyard.schemas import ACCOUNT_CHECKS, ACCOUNTS, CUSTOMER_CHECKS, CUSTOMERS, SPECS
 from changeyard.session import checkpoint_root, join, new_workspace
 from changeyard.sources import tables as source_tables
-from changeyard.sources.store import RunLog, TableStore
+from changeyard.sources.store import CODEC, RunLog, TableStore
 
 # Layout version of the warehouse folders; part of the shared folder name so a
 # library change in table layout never reuses tables written by another layout.
@@ -100,7 +100,7 @@ class Warehouse:
                 arrived = self.arrived_keys(name, last["as_of"], plan[-1][1])
                 versions = versions.join(arrived, spec.key, "left_semi")
             rows = staging.stage_runs(versions, spec, runs)
-            rows.write.partitionBy("_run").parquet(join(folder, name))
+            rows.write.partitionBy("_run").parquet(join(folder, name), compression=CODEC)
             return self.spark.read.schema(rows.schema).parquet(join(folder, name))
 
         with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
@@ -304,7 +304,7 @@ def version_inputs(spark: SparkSession, base: str, root: str) -> dict[str, DataF
             versions = versions.unionByName(rows.withColumn("table_name", F.lit(s.name)), allowMissingColumns=True)
         # A stop before the entry below repeats the batch.  Repeated versions do not change what is staged.
         versions.hint("rebalance", "table_name", "date").write.mode("append" if written else "overwrite") \
-            .partitionBy("table_name", "date").parquet(path)
+            .partitionBy("table_name", "date").parquet(path, compression=CODEC)
         done.append(f"versions-{batch['seq']:08d}", {"path": path, "batch": batch["seq"]})
         written.add(batch["seq"])
     stored = spark.read.parquet(path)

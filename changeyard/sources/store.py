@@ -29,6 +29,9 @@ from changeyard.session import join
 # So many parts of one size are folded into one of the next size.
 FOLD = 8
 
+# Codec of stored tables: marts are written in full by every run, so their size counts.
+CODEC = "zstd"
+
 
 class RunLog:
     """An append-only log of small JSON entries in a folder, one file per entry.
@@ -110,7 +113,7 @@ class TableStore:
     def write(self, table: str, df: DataFrame, seq: int) -> str:
         """Write a new version of ``table``; returns its folder."""
         path = self.table_path(table, seq)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=CODEC)
         return path
 
     def add_part(self, table: str, parts: list[dict], df: DataFrame, seq: int) -> list[dict]:
@@ -123,7 +126,7 @@ class TableStore:
         while len(parts) >= FOLD and len({p["level"] for p in parts[-FOLD:]}) == 1:
             level = parts[-1]["level"] + 1
             path = join(self.root, table, f"v={seq:06d}-folded-{level}")
-            self.read_parts(parts[-FOLD:]).write.mode("overwrite").parquet(path)
+            self.read_parts(parts[-FOLD:]).write.mode("overwrite").parquet(path, compression=CODEC)
             parts = [*parts[:-FOLD], {"path": path, "level": level}]
         return parts
 

@@ -12,6 +12,7 @@ from changeyard.operators.marts import account_mart
 from changeyard.plans import statements
 from changeyard.plans.warehouse import open_warehouse
 from changeyard.session import join, new_workspace
+from changeyard.sources.store import FOLD, TableStore
 from tests.rowwise import decode, latest, versions
 
 RUNS = daily_runs(dt.datetime(2025, 2, 2), dt.datetime(2025, 2, 6)) + [dt.datetime(2025, 3, 15),
@@ -144,3 +145,13 @@ def test_transfer_flows_decode_no_messages_again(spark, odd, built, monkeypatch)
     transfers = built.staged("transactions", RUNS[-1]).filter(
         "transaction_type = 'TRANSFER' AND status = 'COMPLETED' AND related_account_id IS NOT NULL")
     assert flows == transfers.count() > 0
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    parts = []
+    for seq in range(1, FOLD + 1):
+        parts = store.add_part("numbers", parts, spark.range(seq), seq)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(parts) == 1 and files and all(f.name.endswith(".zstd.parquet") for f in files)
+    assert store.read_parts(parts).count() == FOLD * (FOLD + 1) // 2
