@@ -131,3 +131,16 @@ def test_arrays_inside_a_body_are_accepted(spark):
     body = b'{"after":{"id":6,"tags":[1,0]}}'
     row = decode_body(spark.createDataFrame([(body,)], "value binary")).select("reason", "after_id").first()
     assert tuple(row) == (None, 6)
+
+
+def test_a_field_is_read_once_for_its_type_and_once_for_its_value(spark):
+    from changeyard.functions.json import fitting_value
+    for kind in ("bigint", "double", "string"):
+        assert str(fitting_value(F.col("after"), "$.x", kind)).count("try_variant_get") == 2, kind
+    values = ["1", "1.5", "1e300", '"1"', "true", "null", "{}", "[1]", "12345678901234567890"]
+    v = F.parse_json("body")
+    rows = spark.createDataFrame([(f'{{"x": {x}}}',) for x in values], "body string").select(
+        *[fitting_value(v, "$.x", kind) for kind in ("bigint", "double", "string")]).collect()
+    assert [tuple(r) for r in rows] == [
+        (1, 1.0, None), (None, 1.5, None), (None, 1e300, None), (None, None, "1"), *[(None, None, None)] * 4,
+        (None, 12345678901234567890.0, None)]

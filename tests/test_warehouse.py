@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,24 @@ def test_a_series_reads_the_versions_once(spark, odd, built, monkeypatch):
     assert collections.Counter(map(tuple, wh.table("account_mart").collect())) == collections.Counter(map(tuple, mart.collect()))
 
 
+def test_a_history_goes_on_while_its_mart_is_replaced(spark, odd, built, monkeypatch):
+    wh = open_warehouse(spark, odd, root=join(new_workspace(spark, "t-chains"), "wh"))
+    write, second_step, in_time = wh.store.write, threading.Event(), []
+
+    def slow_mart(table, df, seq):
+        if (table, seq) == ("account_mart", 1):
+            in_time.append(second_step.wait(60))
+        path = write(table, df, seq)
+        if (table, seq) == ("account_history", 2):
+            second_step.set()
+        return path
+    monkeypatch.setattr(wh.store, "write", slow_mart)
+    wh.run_series(RUNS[:2])
+    assert in_time == [True]
+    expected = built.table("account_mart", as_of=RUNS[1])
+    assert collections.Counter(map(tuple, wh.table("account_mart").collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
 def test_transfer_flows_decode_no_messages_again(spark, odd, built, monkeypatch):
     def refuse(*_):
         raise AssertionError("the warehouse holds the decoded versions")
