@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from changeyard.functions.time import as_datetime, daily_runs, instant_literal, ntz_literal, utc_wall_time
 from changeyard.operators import facts, marts, scd2
 from changeyard.operators.audits import history_checks as check_history
-from changeyard.operators.cdc import split_malformed
-from changeyard.plans.common import FIRST_RUN, LAST_RUN, decoded_messages
+from changeyard.operators.cdc import delivered_messages, split_malformed
+from changeyard.plans.common import FIRST_RUN, LAST_RUN, captured_names
 from changeyard.plans.warehouse import WAREHOUSE_TABLES, built_warehouse, open_warehouse
 from changeyard.schemas import SPECS
 from changeyard.session import join, new_workspace
@@ -184,13 +184,21 @@ def late_rows_report(spark: SparkSession, base: str, as_of=LAST_RUN) -> DataFram
         .filter(F.col("reason").isNotNull())
 
 
+def first_deletes(log: DataFrame, captured: list[str], before) -> DataFrame:
+    """When each customer and account was first deleted at the source, by messages that arrived before ``before``.
+
+    Only messages of these two tables are decoded.  Redelivered copies do not change the earliest time.
+    """
+    names = [name for name in ("customers", "accounts") if name in captured]
+    good, _ = split_malformed(delivered_messages(log.filter(F.col("timestamp") < instant_literal(before)), names))
+    return (good.filter((F.col("op") == "d") & F.col("before_id").isNotNull())
+            .groupBy("table_name", F.col("before_id").cast("string").alias("id"))
+            .agg(F.min("timestamp").alias("deleted_at")))
+
+
 def deleted_but_current(spark: SparkSession, base: str, before=LAST_RUN) -> DataFrame:
     """Customers and accounts deleted at the source that the final marts still show as current."""
-    good, _ = split_malformed(decoded_messages(spark, base))
-    deletes = (good.filter(F.col("table_name").isin("customers", "accounts") & (F.col("op") == "d")
-                           & (F.col("timestamp") < instant_literal(before)) & F.col("before_id").isNotNull())
-               .groupBy("table_name", F.col("before_id").cast("string").alias("id"))
-               .agg(F.min("timestamp").alias("deleted_at")))
+    deletes = first_deletes(source_tables.change_log(spark, base), captured_names(spark, base), before)
     wh = built_warehouse(spark, base)
     current = (wh.table("customer_mart").filter("is_current").select(F.lit("customers").alias("table_name"),
                                                                        F.col("customer_id").alias("id"))
